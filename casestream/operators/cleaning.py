@@ -63,7 +63,7 @@ def exact_positions(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     totals = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    placed = weight_before_in_group(counted, group_cols, [F.col(value_col).asc()], "_c", "_before")
+    placed = weight_before_in_group(counted, group_cols, [F.col(value_col)], "_c", "_before")
     placed = placed.join(totals, group_cols, "inner")
     picks = []
     for name, fn in targets.items():

@@ -176,17 +176,18 @@ def outcome_events(subjects: DataFrame, outcome_code: str) -> DataFrame:
 
 
 def event_order(with_value_first: bool = True, unit: bool = True) -> list[Column]:
-    """The per-subject publication order: birth, undated events, then time, then a tie-break."""
+    """The per-subject publication order (ascending, nulls first): birth, undated events,
+    then time; ties by non-null value first, then code, value and unit."""
     order = [
-        (F.col("code") != F.lit(BIRTH_CODE)).asc_nulls_last(),
-        F.col("time").isNotNull().asc(),
-        F.col("time").asc(),
+        F.coalesce(F.col("code") != F.lit(BIRTH_CODE), F.lit(True)),
+        F.col("time").isNotNull(),
+        F.col("time"),
     ]
     if with_value_first:
-        order.append(F.col("numeric_value").isNull().asc())
-    order += [F.col("code").asc_nulls_first(), F.col("numeric_value").asc_nulls_first()]
+        order.append(F.col("numeric_value").isNull())
+    order += [F.col("code"), F.col("numeric_value")]
     if unit:
-        order.append(F.col("numunitid").asc_nulls_first())
+        order.append(F.col("numunitid"))
     return order
 
 

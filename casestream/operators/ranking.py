@@ -1,13 +1,18 @@
 """Positions inside groups without sending a whole group to one task.
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` puts every row of a group in one
-task, so a group holding a third of the data is processed serially. Here the rows are
-range-partitioned on ``(g, o)`` instead: Spark samples the keys and cuts the sorted key
-space into balanced ranges, so a large group is spread over many ranges. Positions are then
-numbered inside each (group, range) piece and shifted by the rows of the same group in
-earlier ranges. Only a group that crosses a range boundary needs a shift, and at most one
-group crosses each boundary, so the shift table has fewer rows than there are ranges and is
-broadcast with that bound.
+task, so a group holding a third of the data is processed serially. Here the sorted key
+space ``(g, o)`` is cut into ranges by boundaries taken from a random sample of the keys
+(a bounded sample, drawn with a per-task top-k, so the input is read once and never
+shuffled for it). Each row's range is a pure function of its key, so it is the same in
+every branch of the plan and after any recomputation. Rows are numbered inside each
+(group, range) piece and shifted by the rows of the same group in earlier ranges. Only a
+group that crosses a range boundary needs a shift, and each boundary is crossed by at most
+one group, so the shift table has fewer rows than there are boundaries and is broadcast
+with that bound.
+
+Order columns are ascending with nulls first; express "nulls last" with ``col.isNull()``
+placed before the column.
 """
 
 from __future__ import annotations
@@ -17,36 +22,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_range"
+_RANGE = "_range"
+_KEY = "_rkey"
+SAMPLES_PER_RANGE = 20
 
 
-def _sort_orders(order: Sequence[Column]) -> list[Column]:
-    return list(order)
+def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
+    return max(1, num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _ranges(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], num_ranges: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group_cols] + _sort_orders(order)
-    return df.repartitionByRange(max(n, 1), *keys).withColumn(_BUCKET, F.spark_partition_id())
+def _literal(value, data_type) -> Column:
+    return F.lit(value).cast(data_type)
+
+
+def _boundaries(keyed: DataFrame, n: int, seed: int = 17) -> list[Column]:
+    """Up to ``n - 1`` sorted boundary keys from a random sample of ``SAMPLES_PER_RANGE * n`` keys."""
+    if n <= 1:
+        return []
+    struct_type = keyed.schema[_KEY].dataType
+    sample = keyed.select(_KEY).orderBy(F.rand(seed)).limit(SAMPLES_PER_RANGE * n)
+    rows = sample.orderBy(_KEY).collect()
+    if not rows:
+        return []
+    step = len(rows) / n
+    picked, last = [], None
+    for i in range(1, n):
+        row = rows[min(len(rows) - 1, int(i * step))][_KEY]
+        if row != last:
+            picked.append(row)
+            last = row
+    return [
+        F.struct(*[_literal(row[f.name], f.dataType).alias(f.name) for f in struct_type.fields]) for row in picked
+    ]
+
+
+def _with_ranges(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], num_ranges: int | None) -> DataFrame:
+    key_fields = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
+    key_fields += [o.alias(f"_k{i}") for i, o in enumerate(order)]
+    keyed = df.withColumn(_KEY, F.struct(*key_fields))
+    bounds = _boundaries(keyed, _num_ranges(df, num_ranges))
+    if not bounds:
+        return keyed.withColumn(_RANGE, F.lit(0))
+    below = F.size(F.filter(F.array(*bounds), lambda b: b < F.col(_KEY)))
+    return keyed.withColumn(_RANGE, below)
 
 
 def _shifts(ranged: DataFrame, group_cols: Sequence[str], weight: Column) -> DataFrame:
-    """Per (group, range): total weight of the same group in earlier ranges; only non-zero rows."""
-    per_range = ranged.groupBy(*group_cols, _BUCKET).agg(F.sum(weight).alias("_w"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    shifted = per_range.select(*group_cols, _BUCKET, F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_shift"))
+    """Per (group, range): total weight of the same group in earlier ranges; non-zero rows only."""
+    per_range = ranged.groupBy(*group_cols, _RANGE).agg(F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(*group_cols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    shifted = per_range.select(*group_cols, _RANGE, F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_shift"))
     # At most one group crosses each range boundary, so this has fewer rows than ranges.
     return F.broadcast(shifted.filter(F.col("_shift") > 0))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _attach_shift(df: DataFrame, shifts: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = df[c].eqNullSafe(shifts[c])
         cond = term if cond is None else cond & term
-    joined = left.join(right, cond, "left")
-    return joined.select(*[left[c] for c in left.columns], right["_shift"])
+    joined = df.join(shifts, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce(shifts["_shift"], F.lit(0)).alias("_shift"))
 
 
 def position_in_group(
@@ -58,16 +94,15 @@ def position_in_group(
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group under ``order``.
 
-    ``order`` holds sort-order columns (e.g. ``F.col('t').asc_nulls_last()``). Rows that tie
-    on every order column still get distinct consecutive positions.
+    Rows that tie on every order column still get distinct consecutive positions.
     """
-    ranged = _ranges(df, group_cols, order, num_ranges)
+    ranged = _with_ranges(df, group_cols, order, num_ranges)
     shifts = _shifts(ranged, group_cols, F.lit(1))
-    local = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order)
+    local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    out = _null_safe_join(numbered, shifts, list(group_cols) + [_BUCKET])
-    pos = (F.col("_local") + F.coalesce(F.col("_shift"), F.lit(0))).cast("int")
-    return out.withColumn(name, pos).drop("_local", "_shift", _BUCKET)
+    out = _attach_shift(numbered, shifts, list(group_cols) + [_RANGE])
+    pos = (F.col("_local") + F.col("_shift")).cast("int")
+    return out.withColumn(name, pos).drop("_local", "_shift", _RANGE, _KEY)
 
 
 def weight_before_in_group(
@@ -82,9 +117,9 @@ def weight_before_in_group(
 
     The order must be unique within a group (e.g. one row per distinct value).
     """
-    ranged = _ranges(df, group_cols, order, num_ranges)
+    ranged = _with_ranges(df, group_cols, order, num_ranges)
     shifts = _shifts(ranged, group_cols, F.col(weight_col))
-    local = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(local), F.lit(0)))
-    out = _null_safe_join(summed, shifts, list(group_cols) + [_BUCKET])
-    return out.withColumn(name, F.col("_local") + F.coalesce(F.col("_shift"), F.lit(0))).drop("_local", "_shift", _BUCKET)
+    out = _attach_shift(summed, shifts, list(group_cols) + [_RANGE])
+    return out.withColumn(name, F.col("_local") + F.col("_shift")).drop("_local", "_shift", _RANGE, _KEY)

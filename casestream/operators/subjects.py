@@ -152,9 +152,7 @@ def resolve_ethnicity(
     both = attrs.join(coded, "subject_id", "left")
     hospital_ok = F.col("hospital").isNotNull() & (F.col("hospital") != "Unknown")
     if not unknown_is_missing:
-        hospital_ok = F.col("hospital").isNotNull() & (
-            (F.col("hospital") != "Unknown") | F.col("coded").isNull()
-        )
+        hospital_ok = F.col("hospital").isNotNull()
     source = (
         F.when(F.col("case_ethnicity").isNotNull(), F.lit("case_file"))
         .when(hospital_ok, F.lit("hospital"))
@@ -180,7 +178,7 @@ def stratified_split(cohort: DataFrame, seed: int, holdout_denominator: int = 5)
     Columns: input columns plus split.
     """
     keyed = cohort.withColumn("_h", seeded_md5(seed, "subject_id"))
-    ranked = position_in_group(keyed, ["is_case"], [F.col("_h").asc(), F.col("subject_id").asc()], "_pos")
+    ranked = position_in_group(keyed, ["is_case"], [F.col("_h"), F.col("subject_id")], "_pos")
     sizes = F.broadcast(cohort.groupBy("is_case").agg(F.count(F.lit(1)).alias("_n")))
     out = ranked.join(sizes, "is_case", "left")
     h = F.ceil(F.col("_n") / F.lit(holdout_denominator))

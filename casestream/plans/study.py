@@ -268,7 +268,7 @@ def assign_shards(subject_table: DataFrame, with_events: DataFrame, shard_size:
     """
     s = subject_table.filter(F.col("split").isin(*SPLIT_PUBLISHED_NAMES)).select("subject_id", "split")
     s = s.join(with_events, "subject_id", "left_semi")
-    ranked = position_in_group(s, ["split"], [F.col("subject_id").asc()], "_pos")
+    ranked = position_in_group(s, ["split"], [F.col("subject_id")], "_pos")
     return ranked.select(
         "subject_id",
         published_split("split").alias("split"),
