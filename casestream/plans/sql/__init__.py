@@ -109,13 +109,13 @@ SELECT p.subject_id, p.e_pracid, l.region FROM pool p LEFT JOIN lookup l ON l.e_
 
 # Code-list cells unpacked: one row per piece with its 1-based position in the cell.
 EXPANDED_CODELIST_CTE = """
-cl AS (SELECT *, row_number() OVER () AS rn FROM codelist),
+cls AS (SELECT *, row_number() OVER () AS rn FROM codelist),
 cells AS (
-  SELECT medicalterm, 'medcodes' AS list, rn, string_split(medcodes, ',') AS pieces FROM cl WHERE medcodes IS NOT NULL
+  SELECT medicalterm, 'medcodes' AS list, rn, string_split(medcodes, ',') AS pieces FROM cls WHERE medcodes IS NOT NULL
   UNION ALL
-  SELECT medicalterm, 'readcodelist', rn, string_split(readcodelist, ',') FROM cl WHERE readcodelist IS NOT NULL
+  SELECT medicalterm, 'readcodelist', rn, string_split(readcodelist, ',') FROM cls WHERE readcodelist IS NOT NULL
   UNION ALL
-  SELECT medicalterm, 'medcodes2', rn, string_split(medcodes2, ',') FROM cl WHERE medcodes2 IS NOT NULL
+  SELECT medicalterm, 'medcodes2', rn, string_split(medcodes2, ',') FROM cls WHERE medcodes2 IS NOT NULL
 ),
 pieces AS (
   SELECT medicalterm, list, rn, unnest(pieces) AS piece, unnest(range(1, len(pieces) + 1)) AS pos FROM cells
@@ -245,6 +245,209 @@ SELECT subject_id, drug_group, episode, min(time) AS start_time,
 FROM assigned GROUP BY subject_id, drug_group, episode"""
 
 
+LIFESTYLE_SQL_TERMS = (
+    "Non-drinker", "Drinker - unspecified", "Drinker - within limits", "Drinker - excess/disorder",
+    "current or ex-smoker", "current smoker", "ex-smoker", "nicotine or tobacco use", "non-smoker",
+)
+
+
+def _contains_any(expr: str) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{t}')" for t in LIFESTYLE_SQL_TERMS) + ")"
+
+
+# Publication order of a subject's events (ascending, nulls first).
+EVENT_ORDER_SQL = (
+    "coalesce(code <> 'MEDS_BIRTH', true), time IS NOT NULL, time NULLS FIRST, numeric_value IS NULL, "
+    "code NULLS FIRST, numeric_value NULLS FIRST, numunitid NULLS FIRST"
+)
+
+# The subject table's columns the event stages need, then every event stage in order.
+EVENT_STAGES_CTE = COHORT_CTES + ",\n" + CODE_MAP_CTE.lstrip() + ",\n" + BRIDGE_CTE.lstrip() + f""",
+reg_first AS (
+  SELECT epatid, CAST(min(cancerdate) AS DATE) AS d FROM registry
+  WHERE site = 'pancreas' AND cancerdate IS NOT NULL GROUP BY epatid
+),
+split_rank AS (
+  SELECT subject_id, is_case,
+         row_number() OVER (PARTITION BY is_case ORDER BY md5('42:' || subject_id), subject_id) AS pos,
+         count(*) OVER (PARTITION BY is_case) AS n
+  FROM cohort
+),
+subjects AS (
+  SELECT s.subject_id, s.is_case, p.yob,
+         CASE WHEN s.is_case = 1 THEN coalesce(r.d, k.cancerdate) END AS cancerdate,
+         CASE WHEN s.pos <= s.n - ceil(s.n / 5) THEN 'train'
+              WHEN s.pos <= s.n - ceil(ceil(s.n / 5) / 2) THEN 'val' ELSE 'test' END AS split
+  FROM split_rank s
+  LEFT JOIN pool p ON p.subject_id = s.subject_id
+  LEFT JOIN reg_first r ON r.epatid = s.subject_id AND s.is_case = 1
+  LEFT JOIN cases k ON k.subject_id = s.subject_id AND s.is_case = 1
+),
+obs AS (
+  SELECT e_patid AS subject_id, CAST(try_strptime(obsdate, '%d/%m/%Y') AS DATE) AS time,
+         'medcodeid//' || medcodeid AS code, value AS numeric_value, numunitid
+  FROM observation
+),
+last_seen AS (
+  SELECT subject_id, max(time) AS last_time FROM obs
+  WHERE subject_id IN (SELECT subject_id FROM subjects) GROUP BY subject_id
+),
+windows AS (
+  SELECT s.subject_id, s.is_case, l.last_time,
+         CAST(CASE WHEN s.is_case = 1 THEN s.cancerdate - INTERVAL 5 YEAR
+                   ELSE l.last_time - INTERVAL 6 YEAR END AS DATE) AS window_start,
+         CAST(CASE WHEN s.is_case = 1 THEN s.cancerdate
+                   ELSE l.last_time - INTERVAL 1 YEAR END AS DATE) AS window_end
+  FROM subjects s LEFT JOIN last_seen l ON l.subject_id = s.subject_id
+),
+windowed AS (
+  SELECT o.* FROM obs o JOIN windows w ON w.subject_id = o.subject_id
+  WHERE o.time BETWEEN w.window_start AND w.window_end
+),
+births AS (
+  SELECT subject_id, make_date(yob, 1, 1) AS time, 'MEDS_BIRTH' AS code,
+         CAST(NULL AS DOUBLE) AS numeric_value, CAST(NULL AS BIGINT) AS numunitid
+  FROM subjects
+),
+sorted AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY subject_id ORDER BY {EVENT_ORDER_SQL}) AS INTEGER) AS seq
+  FROM (SELECT * FROM windowed UNION ALL SELECT * FROM births)
+),
+mapped AS (
+  SELECT subject_id, time, code, numeric_value, numunitid, tier FROM (
+    SELECT e.subject_id, e.time, e.numeric_value, e.numunitid,
+      coalesce(t1.mapped_code, t2.mapped_code, t3.mapped_code,
+        CASE WHEN b.read_code IS NULL OR starts_with(b.read_code, '0') OR starts_with(b.read_code, '9')
+                  OR starts_with(b.read_code, 'EMI') OR starts_with(b.read_code, '^ES') THEN NULL
+             ELSE CASE WHEN e.numeric_value IS NOT NULL THEN 'MEASUREMENT' ELSE 'MEDICAL' END
+                  || '//' || substr(b.read_code, 1, 3) || '..00//' || e.raw END) AS code,
+      CAST(CASE WHEN t1.mapped_code IS NOT NULL THEN 1 WHEN t2.mapped_code IS NOT NULL THEN 2
+                WHEN t3.mapped_code IS NOT NULL THEN 3 ELSE 4 END AS INTEGER) AS tier
+    FROM (SELECT *, nullif(regexp_extract(code, '//(.*)$', 1), '') AS raw FROM sorted
+          WHERE code <> 'MEDS_BIRTH') e
+    LEFT JOIN code_map t1 ON t1.list = 'medcodes' AND t1.code = e.raw
+    LEFT JOIN bridge b ON b.medcodeid = e.raw
+    LEFT JOIN code_map t2 ON t2.list = 'readcodelist' AND t2.code = b.read_code
+    LEFT JOIN code_map t3 ON t3.list = 'medcodes2' AND t3.code = e.raw
+  ) WHERE code IS NOT NULL
+),
+masked AS (
+  SELECT subject_id, time, code,
+         CASE WHEN {_contains_any('code')} THEN NULL ELSE numeric_value END AS numeric_value, numunitid
+  FROM (SELECT subject_id, time, code, numeric_value, numunitid FROM sorted WHERE code = 'MEDS_BIRTH'
+        UNION ALL SELECT subject_id, time, code, numeric_value, numunitid FROM mapped)
+),
+keyed_life AS (
+  SELECT *, nullif(regexp_extract(code, '//(.*?//)', 1), '') AS term_key FROM masked
+),
+life_deduped AS (
+  SELECT subject_id, time, code, numeric_value, numunitid FROM keyed_life
+  WHERE NOT coalesce({_contains_any('term_key')}, false)
+  UNION ALL
+  SELECT subject_id, time, code, numeric_value, numunitid FROM (
+    SELECT * FROM keyed_life WHERE coalesce({_contains_any('term_key')}, false)
+    QUALIFY row_number() OVER (PARTITION BY subject_id, term_key
+            ORDER BY time IS NULL, time, code, numunitid NULLS FIRST, numeric_value NULLS FIRST) = 1)
+),
+outcomes AS (
+  SELECT subject_id, cancerdate AS time, 'MEDICAL//pancreas_cancer//' AS code,
+         CAST(NULL AS DOUBLE) AS numeric_value, CAST(NULL AS BIGINT) AS numunitid, split
+  FROM subjects WHERE cancerdate IS NOT NULL
+),
+same_day AS (
+  SELECT subject_id, time, code, numeric_value, numunitid FROM (
+    SELECT *, CASE WHEN regexp_extract(code, '^(.*?//.*?//)', 1) = '' THEN code
+                   ELSE regexp_extract(code, '^(.*?//.*?//)', 1) END AS dkey
+    FROM (SELECT * FROM life_deduped
+          UNION ALL SELECT subject_id, time, code, numeric_value, numunitid FROM outcomes)
+    QUALIFY row_number() OVER (PARTITION BY subject_id, time, dkey
+            ORDER BY numeric_value IS NULL, code NULLS FIRST, numeric_value NULLS FIRST, numunitid NULLS FIRST) = 1)
+),
+shards AS (
+  SELECT subject_id,
+         CASE split WHEN 'train' THEN 'train' WHEN 'val' THEN 'tuning' WHEN 'test' THEN 'held_out' END AS split,
+         CAST((row_number() OVER (PARTITION BY split ORDER BY subject_id) - 1) // 1000 AS INTEGER) AS shard
+  FROM subjects
+  WHERE split IN ('train', 'val', 'test') AND subject_id IN (SELECT subject_id FROM same_day)
+),
+streams AS (
+  SELECT d.subject_id, CAST(d.time AS TIMESTAMP) AS time, d.code, CAST(d.numeric_value AS FLOAT) AS numeric_value,
+         CAST(NULL AS VARCHAR) AS text_value, d.numunitid, h.split, h.shard,
+         CAST(row_number() OVER (PARTITION BY d.subject_id ORDER BY {EVENT_ORDER_SQL.replace("time", "d.time")}) AS INTEGER) AS seq
+  FROM same_day d JOIN shards h ON h.subject_id = d.subject_id
+),
+meas AS (
+  SELECT nullif(replace(split_part(code, '//', 2), '/', ''), '') AS identifier, CAST(numeric_value AS DOUBLE) AS v
+  FROM streams WHERE starts_with(code, 'MEASUREMENT//') AND numeric_value IS NOT NULL
+),
+meas_stats AS (
+  SELECT identifier, count(*) AS count, median(v) AS median, stddev_samp(v) AS std FROM meas GROUP BY identifier
+),
+bounds AS (
+  SELECT *, CASE WHEN std IS NOT NULL THEN greatest(0.0, median - 3 * std) END AS lower,
+         median + 3 * std AS upper FROM meas_stats
+),
+rules AS (
+  SELECT identifier, unitid, any_value(conversionfactor) AS factor, any_value(conversionbias) AS bias,
+         any_value(validmin) AS lo, any_value(validmax) AS hi
+  FROM (SELECT DISTINCT * FROM cleaning_rule WHERE identifiertype = 'MedicalTerm')
+  GROUP BY identifier, unitid HAVING count(*) = 1
+),
+labs AS (
+  SELECT l.subject_id, l.seq,
+         CASE WHEN CAST(l.numeric_value AS DOUBLE) * CAST(r.factor AS DOUBLE) + coalesce(CAST(r.bias AS DOUBLE), 0.0)
+                   BETWEEN CAST(r.lo AS DOUBLE) AND CAST(r.hi AS DOUBLE)
+              THEN CAST(l.numeric_value AS DOUBLE) * CAST(r.factor AS DOUBLE) + coalesce(CAST(r.bias AS DOUBLE), 0.0)
+         END AS numeric_value
+  FROM streams l
+  LEFT JOIN rules r ON r.identifier = nullif(replace(split_part(l.code, '//', 2), '/', ''), '') AND r.unitid = l.numunitid
+  WHERE starts_with(l.code, 'LAB//') AND l.numeric_value IS NOT NULL
+)"""
+
+EXTRACT_WINDOW_EVENTS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM windowed"
+
+TRAJECTORY_WINDOW_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM windows"
+
+SORT_EVENTS_WITH_BIRTHS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM sorted"
+
+MAP_EVENT_CODES_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM mapped"
+
+MASK_LIFESTYLE_VALUES_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM masked"
+
+DEDUPE_LIFESTYLE_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM life_deduped"
+
+DEDUPE_SAME_DAY_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM same_day"
+
+ASSIGN_SHARDS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM shards"
+
+MAP_AND_SHARD_EVENTS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM streams"
+
+MEASUREMENT_STATS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT identifier, count, median, std, lower, upper FROM bounds"
+
+CONVERT_LAB_UNITS_SQL = f"WITH {EVENT_STAGES_CTE} SELECT * FROM labs"
+
+DROP_MEASUREMENT_OUTLIERS_SQL = f"""WITH {EVENT_STAGES_CTE}
+SELECT s.subject_id, s.seq, s.numeric_value FROM streams s
+JOIN bounds b ON b.identifier = nullif(replace(split_part(s.code, '//', 2), '/', ''), '')
+WHERE starts_with(s.code, 'MEASUREMENT//') AND s.numeric_value IS NOT NULL
+  AND CAST(s.numeric_value AS DOUBLE) BETWEEN b.lower AND b.upper"""
+
+PROFILE_MEASUREMENTS_SQL = f"""WITH {EVENT_STAGES_CTE},
+vals AS (
+  SELECT nullif(replace(split_part(code, '//', 2), '/', ''), '') AS identifier, numunitid,
+         CAST(numeric_value AS DOUBLE) AS v
+  FROM streams WHERE numeric_value IS NOT NULL AND numunitid IS NOT NULL
+),
+grouped AS (
+  SELECT identifier, numunitid, count(*) AS count, min(v) AS min, max(v) AS max, avg(v) AS mean,
+         list_sort(list(v)) AS vs
+  FROM vals GROUP BY identifier, numunitid
+)
+SELECT identifier, numunitid, count, min, max, mean,
+       {", ".join(f"vs[CAST(floor(((count - 1) * {i} + 5) / 10) AS BIGINT) + 1] AS quantile_{i}0" for i in range(1, 10))}
+FROM grouped"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -271,4 +474,17 @@ def reference_sql() -> dict[str, str]:
         "prescription_gap_stats": PRESCRIPTION_GAP_STATS_SQL,
         "assign_drug_episodes": ASSIGN_DRUG_EPISODES_SQL,
         "drug_episodes": DRUG_EPISODES_SQL,
+        "extract_window_events": EXTRACT_WINDOW_EVENTS_SQL,
+        "trajectory_window": TRAJECTORY_WINDOW_SQL,
+        "sort_events_with_births": SORT_EVENTS_WITH_BIRTHS_SQL,
+        "map_event_codes": MAP_EVENT_CODES_SQL,
+        "mask_lifestyle_values": MASK_LIFESTYLE_VALUES_SQL,
+        "dedupe_lifestyle": DEDUPE_LIFESTYLE_SQL,
+        "dedupe_same_day": DEDUPE_SAME_DAY_SQL,
+        "assign_shards": ASSIGN_SHARDS_SQL,
+        "map_and_shard_events": MAP_AND_SHARD_EVENTS_SQL,
+        "measurement_stats": MEASUREMENT_STATS_SQL,
+        "convert_lab_units": CONVERT_LAB_UNITS_SQL,
+        "drop_measurement_outliers": DROP_MEASUREMENT_OUTLIERS_SQL,
+        "profile_measurements": PROFILE_MEASUREMENTS_SQL,
     }
