@@ -34,9 +34,7 @@ def prescriptions(drug_events: DataFrame, product_dictionary: DataFrame) -> Data
 def issue_gaps(scripts: DataFrame) -> DataFrame:
     """Each issue with its position in the group (time, then issueid) and the days since the
     previous issue (null for the first). Adds columns ``_pos`` and ``gap``."""
-    ordered = position_in_group(
-        scripts, GROUP, [F.col("time"), F.col("issueid")], "_pos"
-    )
+    ordered = position_in_group(scripts, GROUP, [F.col("time"), F.col("issueid")], "_pos", materialize=True)
     prev = ordered.select(*GROUP, (F.col("_pos") + 1).alias("_pos"), F.col("time").alias("_prev_time"))
     joined = ordered.join(prev, GROUP + ["_pos"], "left")
     return joined.withColumn("gap", F.datediff(F.col("time"), F.col("_prev_time"))).drop("_prev_time")
@@ -67,7 +65,7 @@ def assign_episodes(scripts: DataFrame, buffer_days: int = 14) -> DataFrame:
             F.lit(1),
         ).otherwise(F.lit(0)),
     )
-    numbered = weight_before_in_group(flagged, GROUP, [F.col("_pos")], "_start", "_before")
+    numbered = weight_before_in_group(flagged, GROUP, [F.col("_pos")], "_start", "_before", materialize=True)
     return numbered.withColumn("episode", (F.col("_before") + F.col("_start")).cast("int")).drop(
         "_before", "_start", "_pos", "median_gap", "std_gap"
     )

@@ -191,9 +191,9 @@ def event_order(with_value_first: bool = True, unit: bool = True) -> list[Column
     return order
 
 
-def order_events(events: DataFrame, name: str = "seq", unit: bool = True) -> DataFrame:
+def order_events(events: DataFrame, name: str = "seq", unit: bool = True, materialize: bool = False) -> DataFrame:
     """Number each subject's events from 1 in publication order (see ``event_order``)."""
-    return position_in_group(events, ["subject_id"], event_order(unit=unit), name)
+    return position_in_group(events, ["subject_id"], event_order(unit=unit), name, materialize=materialize)
 
 
 def attach_split(events: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -56,7 +56,13 @@ def _boundaries(keyed: DataFrame, n: int, seed: int = 17) -> list[Column]:
     ]
 
 
-def _with_ranges(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], num_ranges: int | None) -> DataFrame:
+def _with_ranges(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], num_ranges: int | None, materialize: bool
+) -> DataFrame:
+    if materialize:
+        # The boundary sample and the numbering both read the input; a checkpoint in the
+        # shared checkpoint folder keeps an expensive input from being computed twice.
+        df = df.checkpoint(eager=True)
     key_fields = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
     key_fields += [o.alias(f"_k{i}") for i, o in enumerate(order)]
     keyed = df.withColumn(_KEY, F.struct(*key_fields))
@@ -91,12 +97,14 @@ def position_in_group(
     order: Sequence[Column],
     name: str = "seq",
     num_ranges: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group under ``order``.
 
-    Rows that tie on every order column still get distinct consecutive positions.
+    Rows that tie on every order column still get distinct consecutive positions. Pass
+    ``materialize=True`` when ``df`` is an expensive plan rather than a table scan.
     """
-    ranged = _with_ranges(df, group_cols, order, num_ranges)
+    ranged = _with_ranges(df, group_cols, order, num_ranges, materialize)
     shifts = _shifts(ranged, group_cols, F.lit(1))
     local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
@@ -112,12 +120,13 @@ def weight_before_in_group(
     weight_col: str,
     name: str = "before",
     num_ranges: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name``: the total ``weight_col`` of rows strictly earlier in the group.
 
     The order must be unique within a group (e.g. one row per distinct value).
     """
-    ranged = _with_ranges(df, group_cols, order, num_ranges)
+    ranged = _with_ranges(df, group_cols, order, num_ranges, materialize)
     shifts = _shifts(ranged, group_cols, F.col(weight_col))
     local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(local), F.lit(0)))

@@ -73,7 +73,7 @@ def medication_event_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = mapped_obs.unionByName(drug_events).unionByName(births)
     shards = run.shards
     rows = stream.join(shards, "subject_id", "inner")
-    ordered = events.order_events(rows, unit=False)
+    ordered = events.order_events(rows, unit=False, materialize=True)
     out = ordered.select(
         "subject_id",
         F.col("time").cast("timestamp_ntz").alias("time"),

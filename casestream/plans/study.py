@@ -71,14 +71,21 @@ class StudyRun:
     def case_rows(self) -> DataFrame:
         return cohort.flagged_case_rows(self.tables.case_list, self.eligible_pool, self.p.study)
 
+    def _materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage output to the workspace and read it back (cuts lineage)."""
+        sinks.write_events(df, self.ws.path(name))
+        return self.spark.read.parquet(self.ws.path(name))
+
     @cached_property
     def cases(self) -> DataFrame:
         """Cases with matching attributes: subject_id, e_pracid, gender, yob, cancerdate."""
         if self.mode == "registry":
-            return cohort.registry_cases(
+            built = cohort.registry_cases(
                 self.tables.registry, self.eligible_pool, self.p.registry_site, self.p.start_date
             )
-        return cohort.case_demographics(self.case_rows)
+        else:
+            built = cohort.case_demographics(self.case_rows)
+        return self._materialize(built, "cases")
 
     @cached_property
     def controls(self) -> DataFrame:
@@ -142,9 +149,10 @@ class StudyRun:
     @cached_property
     def windows(self) -> DataFrame:
         last = events.last_record_dates(self.tables.observation, self.subjects)
-        return events.trajectory_window(
+        windows = events.trajectory_window(
             self.subjects, last, self.p.case_history_years, self.p.control_history_years, self.p.control_gap_years
         )
+        return self._materialize(windows, "windows")
 
     @cached_property
     def windowed_events(self) -> DataFrame:
@@ -166,7 +174,9 @@ class StudyRun:
     # ------------------------------------------------------- mapping stages
     @cached_property
     def code_tiers(self) -> DataFrame:
-        return codes.resolve_code_tiers(self.tables.codelist, self.tables.medical_dictionary, self.p.lab_terms)
+        """The resolved tier lookup (one row per mappable raw code), written once per run."""
+        tiers = codes.resolve_code_tiers(self.tables.codelist, self.tables.medical_dictionary, self.p.lab_terms)
+        return self._materialize(tiers, "code_tiers")
 
     @cached_property
     def mapped(self) -> DataFrame:
@@ -199,13 +209,18 @@ class StudyRun:
     @cached_property
     def shards(self) -> DataFrame:
         """subject_id, split (published name), shard: whole subjects, ``shard_size`` per shard."""
-        with_events = self.same_day_deduped.select("subject_id").distinct()
-        return assign_shards(self.subjects, with_events, self.p.shard_size)
+        with_events = self.deduped_events.select("subject_id").distinct()
+        return self._materialize(assign_shards(self.subjects, with_events, self.p.shard_size), "shards")
+
+    @cached_property
+    def deduped_events(self) -> DataFrame:
+        """Same-day de-duplicated events, written once: shards and ordering both read them."""
+        return self._materialize(self.same_day_deduped, "deduped_events")
 
     @cached_property
     def streams(self) -> DataFrame:
         """Published event streams under split=/shard=, read back."""
-        rows = self.same_day_deduped.join(self.shards, "subject_id", "inner")
+        rows = self.deduped_events.join(self.shards, "subject_id", "inner")
         ordered = events.order_events(rows)
         published = ordered.select(
             "subject_id",
@@ -251,7 +266,7 @@ class StudyRun:
     def cleaned(self) -> DataFrame:
         """Cleaned streams, renumbered per subject, under split=/shard=, read back."""
         kept = cleaning.clean_events(self.streams, self.rules, self.measurement_stats)
-        renumbered = events.order_events(kept.drop("seq"))
+        renumbered = events.order_events(kept.drop("seq"), materialize=True)
         out = renumbered.select(
             "subject_id", "time", "code", F.col("numeric_value").cast("float").alias("numeric_value"),
             "text_value", "split", "shard", "seq",
