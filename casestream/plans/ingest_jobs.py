@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from casestream.plans.study import StudyRun
 from casestream.plans.workspace import Workspace
 from casestream.sources.stata import STATA_SCHEMAS, ingest_stata
-from casestream.sources.tables import table_path
 from casestream.streaming.observation_ingest import run_ingest_once
 
 
 def stream_observation_ingest(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Ingest the observation files as a stream; one row per distinct record with a readable date."""
     ws = workspace or Workspace.fresh(spark, "stream")
+    # The file source lists a folder or a glob; a one-alternative glob accepts the table
+    # whether it is one Parquet file or a folder of files, and matches nothing else.
+    source = posixpath.join(data_dir, "{observation.parquet}")
     return run_ingest_once(
         spark,
-        table_path(data_dir, "observation"),
+        source,
         ws.path("observations"),
         ws.quarantine,
         ws.path("checkpoints"),

@@ -37,26 +37,26 @@ STATA_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _coerce(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    lower = {c.lower(): c for c in frame.columns}
-    out = {}
-    for f in schema.fields:
-        src = lower.get(f.name.lower())
-        col = frame[src] if src is not None else pd.Series([None] * len(frame), dtype="object")
-        if isinstance(f.dataType, T.StringType):
-            col = col.astype("object").where(col.notna(), None).map(lambda v: None if v is None else str(v))
-        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            col = pd.to_numeric(col, errors="coerce").astype("Int64")
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            col = pd.to_datetime(col, errors="coerce")
-        out[f.name] = col
-    return pd.DataFrame(out)
-
-
 def read_stata(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of every ``.dta`` file under ``path`` (a file, folder or glob) bound to ``schema``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.dta").load(path).select("content")
 
+    # Defined here so the decoder ships to Python workers whole, with nothing to import.
+    def _coerce(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+        lower = {c.lower(): c for c in frame.columns}
+        out = {}
+        for f in schema.fields:
+            src = lower.get(f.name.lower())
+            col = frame[src] if src is not None else pd.Series([None] * len(frame), dtype="object")
+            if isinstance(f.dataType, T.StringType):
+                col = col.astype("object").where(col.notna(), None).map(lambda v: None if v is None else str(v))
+            elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+                col = pd.to_numeric(col, errors="coerce").astype("Int64")
+            elif isinstance(f.dataType, T.TimestampNTZType):
+                col = pd.to_datetime(col, errors="coerce")
+            out[f.name] = col
+        return pd.DataFrame(out)
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
