@@ -128,7 +128,7 @@ class StudyRun:
         with_region = subjects.attach_region(enriched, t.practice)
         attrs = subjects.case_file_attributes(t.case_list).select("subject_id", "imd", "smokingstatus")
         ethnicity = subjects.resolve_ethnicity(
-            enriched, t.case_list, t.hes_patient, t.observation, t.ethnicity_code
+            enriched, t.case_list, t.hes_patient, t.read("observation"), t.read("ethnicity_code")
         ).select("subject_id", "ethnicity")
         split = subjects.stratified_split(self.cohort, self.p.seed, self.p.holdout_fraction_denominator).select(
             "subject_id", "split"
@@ -148,7 +148,7 @@ class StudyRun:
     # ---------------------------------------------------------------- events
     @cached_property
     def windows(self) -> DataFrame:
-        last = events.last_record_dates(self.tables.observation, self.subjects)
+        last = events.last_record_dates(self.tables.read("observation"), self.subjects)
         windows = events.trajectory_window(
             self.subjects, last, self.p.case_history_years, self.p.control_history_years, self.p.control_gap_years
         )
