@@ -188,39 +188,50 @@ def convert_lab_values(events: DataFrame, cleaning_rule: DataFrame) -> DataFrame
     )
 
 
-def measurement_stats(events: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def _measurement_values(events: DataFrame, fit_on: str | None, by_unit: bool) -> tuple[DataFrame, list[str]]:
+    rows = events.filter(F.col("code").startswith("MEASUREMENT//") & F.col("numeric_value").isNotNull())
+    if fit_on is not None:
+        rows = rows.filter(F.col("split") == F.lit(fit_on))
+    keys = ["identifier", "numunitid"] if by_unit else ["identifier"]
+    cols = [identifier("code").alias("identifier")] + ([F.col("numunitid")] if by_unit else [])
+    return rows.select(*cols, F.col("numeric_value").cast("double").alias("v")), keys
+
+
+def measurement_stats(events: DataFrame, sigmas: float = 3.0, fit_on: str | None = None,
+                      by_unit: bool = False) -> DataFrame:
     """Per identifier of MEASUREMENT events with values: count, exact median, sample std and
-    the outlier bounds ``[max(0, median - k*std), median + k*std]``."""
-    vals = events.filter(F.col("code").startswith("MEASUREMENT//") & F.col("numeric_value").isNotNull()).select(
-        identifier("code").alias("identifier"), F.col("numeric_value").cast("double").alias("v")
-    )
-    basic = vals.groupBy("identifier").agg(F.count(F.lit(1)).alias("count"), F.stddev_samp("v").alias("std"))
+    the outlier bounds ``[max(0, median - k*std), median + k*std]``.
+
+    By default the statistics pool every split and unit. ``fit_on`` (a published split name,
+    e.g. 'train') fits them on one split only; ``by_unit`` keeps units apart.
+    """
+    vals, keys = _measurement_values(events, fit_on, by_unit)
+    basic = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.stddev_samp("v").alias("std"))
     mid = exact_positions(
-        vals, ["identifier"], "v",
+        vals, keys, "v",
         {"_lo": lambda n: F.floor((n - 1) / 2), "_hi": lambda n: F.ceil((n - 1) / 2)},
     )
-    out = basic.join(mid.select("identifier", ((F.col("_lo") + F.col("_hi")) / 2).alias("median")), "identifier")
-    return _with_bounds(out, sigmas)
+    out = basic.join(mid.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("median")), keys)
+    return _with_bounds(out, sigmas, keys)
 
 
-def approx_measurement_stats(events: DataFrame, sigmas: float = 3.0, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+def approx_measurement_stats(events: DataFrame, sigmas: float = 3.0, accuracy: int = APPROX_ACCURACY,
+                             fit_on: str | None = None, by_unit: bool = False) -> DataFrame:
     """As ``measurement_stats`` with an approximate median from a mergeable sketch."""
-    vals = events.filter(F.col("code").startswith("MEASUREMENT//") & F.col("numeric_value").isNotNull()).select(
-        identifier("code").alias("identifier"), F.col("numeric_value").cast("double").alias("v")
-    )
-    out = vals.groupBy("identifier").agg(
+    vals, keys = _measurement_values(events, fit_on, by_unit)
+    out = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.percentile_approx("v", 0.5, accuracy).alias("median"),
         F.stddev_samp("v").alias("std"),
     )
-    return _with_bounds(out, sigmas)
+    return _with_bounds(out, sigmas, keys)
 
 
-def _with_bounds(stats: DataFrame, sigmas: float) -> DataFrame:
+def _with_bounds(stats: DataFrame, sigmas: float, keys: list[str]) -> DataFrame:
     lower = F.greatest(F.lit(0.0), F.col("median") - F.lit(sigmas) * F.col("std"))
     upper = F.col("median") + F.lit(sigmas) * F.col("std")
     return stats.select(
-        "identifier", "count", "median", "std",
+        *keys, "count", "median", "std",
         F.when(F.col("std").isNotNull(), lower).alias("lower"), upper.alias("upper"),
     )
 
@@ -229,11 +240,16 @@ def drop_measurement_outliers(events: DataFrame, stats: DataFrame) -> DataFrame:
     """Keep MEASUREMENT events with values inside their identifier's bounds; drop the rest.
 
     An identifier with a single value has no spread and loses its rows; negative values
-    are always dropped. The statistics table has one row per identifier.
+    are always dropped. The statistics table has one row per identifier (or per identifier
+    and unit, when it has a numunitid column).
     """
-    bounds = broadcast_if_small(stats.select(F.col("identifier").alias("_ident"), "lower", "upper"))
+    by_unit = "numunitid" in stats.columns
+    extra = [F.col("numunitid").alias("_unit")] if by_unit else []
+    bounds = broadcast_if_small(stats.select(F.col("identifier").alias("_ident"), *extra, "lower", "upper"))
     keyed = events.withColumn("_ident", identifier("code"))
-    joined = keyed.join(bounds, "_ident", "inner")
+    if by_unit:
+        keyed = keyed.withColumn("_unit", F.col("numunitid"))
+    joined = keyed.join(bounds, ["_ident", "_unit"] if by_unit else ["_ident"], "inner")
     v = F.col("numeric_value").cast("double")
     return joined.filter(v.between(F.col("lower"), F.col("upper"))).select(*events.columns)
 

@@ -259,3 +259,19 @@ def test_pool_keeps_first_record(spark):
     )
     got = {r.subject_id: (r.e_pracid, r.gender, r.yob) for r in cohort.patient_pool(patient).collect()}
     assert got == {1: (None, 1, 1950), 2: (3, 2, 1960)}
+
+
+def test_outlier_statistics_can_fit_on_train_by_unit(spark):
+    ev = spark.createDataFrame(
+        [(1, 1, "MEASUREMENT//A..00//1", 5.0, 1, "train"), (1, 2, "MEASUREMENT//A..00//1", 7.0, 1, "train"),
+         (2, 1, "MEASUREMENT//A..00//1", 500.0, 1, "held_out"), (1, 3, "MEASUREMENT//A..00//1", 6.0, 2, "train")],
+        "subject_id long, seq int, code string, numeric_value double, numunitid long, split string",
+    )
+    pooled = cleaning.measurement_stats(ev).collect()
+    assert len(pooled) == 1 and pooled[0]["count"] == 4
+    fitted = {(r.identifier, r.numunitid): r for r in cleaning.measurement_stats(ev, fit_on="train", by_unit=True).collect()}
+    assert fitted[("A..00", 1)]["count"] == 2 and fitted[("A..00", 1)].median == 6.0
+    assert fitted[("A..00", 2)].std is None
+    kept = sorted((r.subject_id, r.seq) for r in cleaning.drop_measurement_outliers(
+        ev, cleaning.measurement_stats(ev, fit_on="train", by_unit=True)).collect())
+    assert kept == [(1, 1), (1, 2)]
