@@ -67,10 +67,18 @@ def _with_ranges(
     key_fields += [o.alias(f"_k{i}") for i, o in enumerate(order)]
     keyed = df.withColumn(_KEY, F.struct(*key_fields))
     bounds = _boundaries(keyed, _num_ranges(df, num_ranges))
-    if not bounds:
-        return keyed.withColumn(_RANGE, F.lit(0))
-    below = F.size(F.filter(F.array(*bounds), lambda b: b < F.col(_KEY)))
-    return keyed.withColumn(_RANGE, below)
+    return keyed.withColumn(_RANGE, _count_below(bounds, F.col(_KEY), 0, len(bounds)))
+
+
+def _count_below(bounds: list[Column], key: Column, lo: int, hi: int) -> Column:
+    """How many of the sorted ``bounds[lo:hi]`` are below ``key``, as a balanced binary search:
+    each row makes about log2(ranges) comparisons."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(bounds[mid] < key, _count_below(bounds, key, mid + 1, hi)).otherwise(
+        _count_below(bounds, key, lo, mid)
+    )
 
 
 def _shifts(ranged: DataFrame, group_cols: Sequence[str], weight: Column) -> DataFrame:
