@@ -1,19 +1,17 @@
 """Drug episodes: gaps between repeat prescriptions, episode numbering and episode events.
 
-A patient's issues of one drug form a sequence. Instead of ``lag`` over a window holding
-the whole sequence in one task, each issue gets its position (range-partitioned ranking)
-and meets its predecessor through an equi-join on (subject, drug, position), which spreads
-even one enormous sequence evenly. Episode numbers are running sums computed the same way.
+A patient's issues of one drug form a sequence of at most some hundred rows, whatever the size of
+the data, so gaps and episode numbers are windows over it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestream.operators.codes import product_code_map
 from casestream.operators.lookup import broadcast_if_small
-from casestream.operators.ranking import position_in_group, weight_before_in_group
+from casestream.operators.ranking import weight_before_in_group
 
 GROUP = ["subject_id", "drug_group"]
 
@@ -32,12 +30,10 @@ def prescriptions(drug_events: DataFrame, product_dictionary: DataFrame) -> Data
 
 
 def issue_gaps(scripts: DataFrame) -> DataFrame:
-    """Each issue with its position in the group (time, then issueid) and the days since the
-    previous issue (null for the first). Adds columns ``_pos`` and ``gap``."""
-    ordered = position_in_group(scripts, GROUP, [F.col("time"), F.col("issueid")], "_pos", materialize=True)
-    prev = ordered.select(*GROUP, (F.col("_pos") + 1).alias("_pos"), F.col("time").alias("_prev_time"))
-    joined = ordered.join(prev, GROUP + ["_pos"], "left")
-    return joined.withColumn("gap", F.datediff(F.col("time"), F.col("_prev_time"))).drop("_prev_time")
+    """Each issue with the days since the previous one of its group, by time, then issueid (null
+    for the first). Adds column ``gap``."""
+    issues = Window.partitionBy(*GROUP).orderBy("time", "issueid")
+    return scripts.withColumn("gap", F.datediff(F.col("time"), F.lag("time").over(issues)))
 
 
 def gap_stats(gaps: DataFrame) -> DataFrame:
@@ -65,9 +61,9 @@ def assign_episodes(scripts: DataFrame, buffer_days: int = 14) -> DataFrame:
             F.lit(1),
         ).otherwise(F.lit(0)),
     )
-    numbered = weight_before_in_group(flagged, GROUP, [F.col("_pos")], "_start", "_before", materialize=True)
+    numbered = weight_before_in_group(flagged, GROUP, [F.col("time"), F.col("issueid")], "_start", "_before")
     return numbered.withColumn("episode", (F.col("_before") + F.col("_start")).cast("int")).drop(
-        "_before", "_start", "_pos", "median_gap", "std_gap"
+        "_before", "_start", "median_gap", "std_gap"
     )
 
 

@@ -1,18 +1,11 @@
-"""Positions inside groups without sending a whole group to one task.
+"""Positions and running totals inside groups.
 
-``row_number().over(Window.partitionBy(g).orderBy(o))`` puts every row of a group in one
-task, so a group holding a third of the data is processed serially. Here the sorted key
-space ``(g, o)`` is cut into ranges by boundaries taken from a random sample of the keys
-(a bounded sample, drawn with a per-task top-k, so the input is read once and never
-shuffled for it). Each row's range is a pure function of its key, so it is the same in
-every branch of the plan and after any recomputation. Rows are numbered inside each
-(group, range) piece and shifted by the rows of the same group in earlier ranges. Only a
-group that crosses a range boundary needs a shift, and each boundary is crossed by at most
-one group, so the shift table has fewer rows than there are boundaries and is broadcast
-with that bound.
+Groups that belong to one subject stay small however much data there is, so plain windows serve
+them. Groups that grow with the data (all cases, all subjects of a split) are numbered in buckets:
+every bucket in its own task, shifted by a small table of how many rows the buckets before it hold.
 
-Order columns are ascending with nulls first; express "nulls last" with ``col.isNull()``
-placed before the column.
+Order columns are ascending with nulls first; express "nulls last" with ``col.isNull()`` placed
+before the column.
 """
 
 from __future__ import annotations
@@ -22,121 +15,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE = "_range"
-_KEY = "_rkey"
-SAMPLES_PER_RANGE = 20
 
+def position_in_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group, for groups of bounded size.
 
-def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
-    return max(1, num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _literal(value, data_type) -> Column:
-    return F.lit(value).cast(data_type)
-
-
-def _boundaries(keyed: DataFrame, n: int, seed: int = 17) -> list[Column]:
-    """Up to ``n - 1`` sorted boundary keys from a random sample of ``SAMPLES_PER_RANGE * n`` keys."""
-    if n <= 1:
-        return []
-    struct_type = keyed.schema[_KEY].dataType
-    sample = keyed.select(_KEY).orderBy(F.rand(seed)).limit(SAMPLES_PER_RANGE * n)
-    rows = sample.orderBy(_KEY).collect()
-    if not rows:
-        return []
-    step = len(rows) / n
-    picked, last = [], None
-    for i in range(1, n):
-        row = rows[min(len(rows) - 1, int(i * step))][_KEY]
-        if row != last:
-            picked.append(row)
-            last = row
-    return [
-        F.struct(*[_literal(row[f.name], f.dataType).alias(f.name) for f in struct_type.fields]) for row in picked
-    ]
-
-
-def _with_ranges(
-    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], num_ranges: int | None, materialize: bool
-) -> DataFrame:
-    if materialize:
-        # The boundary sample and the numbering both read the input; a checkpoint in the
-        # shared checkpoint folder keeps an expensive input from being computed twice.
-        df = df.checkpoint(eager=True)
-    key_fields = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
-    key_fields += [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    keyed = df.withColumn(_KEY, F.struct(*key_fields))
-    bounds = _boundaries(keyed, _num_ranges(df, num_ranges))
-    return keyed.withColumn(_RANGE, _count_below(bounds, F.col(_KEY), 0, len(bounds)))
-
-
-def _count_below(bounds: list[Column], key: Column, lo: int, hi: int) -> Column:
-    """How many of the sorted ``bounds[lo:hi]`` are below ``key``, as a balanced binary search:
-    each row makes about log2(ranges) comparisons."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(bounds[mid] < key, _count_below(bounds, key, mid + 1, hi)).otherwise(
-        _count_below(bounds, key, lo, mid)
-    )
-
-
-def _shifts(ranged: DataFrame, group_cols: Sequence[str], weight: Column) -> DataFrame:
-    """Per (group, range): total weight of the same group in earlier ranges; non-zero rows only."""
-    per_range = ranged.groupBy(*group_cols, _RANGE).agg(F.sum(weight).alias("_w"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    shifted = per_range.select(*group_cols, _RANGE, F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_shift"))
-    # At most one group crosses each range boundary, so this has fewer rows than ranges.
-    return F.broadcast(shifted.filter(F.col("_shift") > 0))
-
-
-def _attach_shift(df: DataFrame, shifts: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = df[c].eqNullSafe(shifts[c])
-        cond = term if cond is None else cond & term
-    joined = df.join(shifts, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(shifts["_shift"], F.lit(0)).alias("_shift"))
+    Rows that tie on every order column get distinct consecutive positions.
+    """
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
 
 
-def position_in_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    name: str = "seq",
-    num_ranges: int | None = None,
-    materialize: bool = False,
+def weight_before_in_group(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], weight_col: str, name: str = "before"
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group under ``order``.
-
-    Rows that tie on every order column still get distinct consecutive positions. Pass
-    ``materialize=True`` when ``df`` is an expensive plan rather than a table scan.
-    """
-    ranged = _with_ranges(df, group_cols, order, num_ranges, materialize)
-    shifts = _shifts(ranged, group_cols, F.lit(1))
-    local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    out = _attach_shift(numbered, shifts, list(group_cols) + [_RANGE])
-    pos = (F.col("_local") + F.col("_shift")).cast("int")
-    return out.withColumn(name, pos).drop("_local", "_shift", _RANGE, _KEY)
+    """Add ``name``: the total ``weight_col`` of earlier rows of the group, for groups of bounded size."""
+    earlier = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(name, F.coalesce(F.sum(weight_col).over(earlier), F.lit(0)))
 
 
-def weight_before_in_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    weight_col: str,
-    name: str = "before",
-    num_ranges: int | None = None,
-    materialize: bool = False,
+def position_in_large_group(
+    df: DataFrame, group_col: str, bucket: Column, order: Sequence[Column], name: str = "seq"
 ) -> DataFrame:
-    """Add ``name``: the total ``weight_col`` of rows strictly earlier in the group.
+    """As ``position_in_group`` for groups that grow with the data.
 
-    The order must be unique within a group (e.g. one row per distinct value).
+    ``bucket`` must follow the order: no row of a later bucket comes before one of an earlier
+    bucket. It should take a few thousand values at most.
     """
-    ranged = _with_ranges(df, group_cols, order, num_ranges, materialize)
-    shifts = _shifts(ranged, group_cols, F.col(weight_col))
-    local = Window.partitionBy(*group_cols, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(local), F.lit(0)))
-    out = _attach_shift(summed, shifts, list(group_cols) + [_RANGE])
-    return out.withColumn(name, F.col("_local") + F.col("_shift")).drop("_local", "_shift", _RANGE, _KEY)
+    placed = df.withColumn("_bucket", bucket)
+    sizes = placed.groupBy(group_col, "_bucket").agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(
+        F.col(group_col).alias("_group"), F.col("_bucket").alias("_of"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_shift"),
+    )
+    within = Window.partitionBy(group_col, "_bucket").orderBy(*order)
+    numbered = placed.withColumn("_place", F.row_number().over(within))
+    same = F.col(group_col).eqNullSafe(F.col("_group")) & F.col("_bucket").eqNullSafe(F.col("_of"))
+    return (
+        numbered.join(shifts, same)
+        .withColumn(name, (F.col("_place") + F.col("_shift")).cast("long"))
+        .drop("_bucket", "_place", "_group", "_of", "_shift")
+    )

@@ -11,7 +11,7 @@ from casestream.functions.dates import day_first_date
 from casestream.functions.hashing import seeded_md5
 from casestream.operators.keep import keep_first, keep_first_in_file
 from casestream.operators.lookup import broadcast_if_small
-from casestream.operators.ranking import position_in_group
+from casestream.operators.ranking import position_in_large_group
 
 
 def study_diagnosis(registry: DataFrame, case_dates: DataFrame, site: str) -> DataFrame:
@@ -173,12 +173,14 @@ def stratified_split(cohort: DataFrame, seed: int, holdout_denominator: int = 5)
 
     Subjects are ordered by the MD5 of ``'<seed>:<subject_id>'`` (ties by id). With
     ``h = ceil(n/5)``, the first ``n - h`` are train, the next ``h - ceil(h/2)`` val and the
-    last ``ceil(h/2)`` test. Positions come from range-partitioned ranking, so a large
-    group is numbered in parallel.
+    last ``ceil(h/2)`` test. The MD5's first three digits cut a large group into buckets that
+    are numbered in parallel.
     Columns: input columns plus split.
     """
     keyed = cohort.withColumn("_h", seeded_md5(seed, "subject_id"))
-    ranked = position_in_group(keyed, ["is_case"], [F.col("_h"), F.col("subject_id")], "_pos")
+    ranked = position_in_large_group(
+        keyed, "is_case", F.substring("_h", 1, 3), [F.col("_h"), F.col("subject_id")], "_pos"
+    )
     sizes = F.broadcast(cohort.groupBy("is_case").agg(F.count(F.lit(1)).alias("_n")))
     out = ranked.join(sizes, "is_case", "left")
     h = F.ceil(F.col("_n") / F.lit(holdout_denominator))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casestream.functions.codes import BIRTH_CODE, raw_source
 from casestream.operators import cleaning, codes, cohort, dedupe, events, subjects
-from casestream.operators.ranking import position_in_group
+from casestream.operators.ranking import position_in_large_group
 from casestream.params import SPLIT_PUBLISHED_NAMES, StudyParams
 from casestream.plans.workspace import Workspace
 from casestream.sources import sinks
@@ -266,7 +266,7 @@ class StudyRun:
     def cleaned(self) -> DataFrame:
         """Cleaned streams, renumbered per subject, under split=/shard=, read back."""
         kept = cleaning.clean_events(self.streams, self.rules, self.measurement_stats)
-        renumbered = events.order_events(kept.drop("seq"), materialize=True)
+        renumbered = events.order_events(kept.drop("seq"))
         out = renumbered.select(
             "subject_id", "time", "code", F.col("numeric_value").cast("float").alias("numeric_value"),
             "text_value", "split", "shard", "seq",
@@ -275,6 +275,10 @@ class StudyRun:
         return sinks.read_subject_shards(self.spark, self.ws.cleaned_streams).select(*CLEAN_COLS)
 
 
+#: Ranges of subject ids that are numbered in parallel.
+SHARD_BUCKETS = 4_000
+
+
 def assign_shards(subject_table: DataFrame, with_events: DataFrame, shard_size: int) -> DataFrame:
     """Cut each split's subjects that have events into shards of ``shard_size`` by subject_id.
 
@@ -283,7 +287,10 @@ def assign_shards(subject_table: DataFrame, with_events: DataFrame, shard_size:
     """
     s = subject_table.filter(F.col("split").isin(*SPLIT_PUBLISHED_NAMES)).select("subject_id", "split")
     s = s.join(with_events, "subject_id", "left_semi")
-    ranked = position_in_group(s, ["split"], [F.col("subject_id")], "_pos")
+    low, high = s.agg(F.min("subject_id"), F.max("subject_id")).first()
+    width = max(1, ((high or 0) - (low or 0)) // SHARD_BUCKETS + 1)
+    bucket = F.floor((F.col("subject_id") - F.lit(low or 0)) / F.lit(width))
+    ranked = position_in_large_group(s, "split", bucket, [F.col("subject_id")], "_pos")
     return ranked.select(
         "subject_id",
         published_split("split").alias("split"),

@@ -10,6 +10,7 @@ list itself comes from a metadata-only listing.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -30,7 +31,7 @@ def file_header(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
     if not first:
         return ()
     line = first[0].value.lstrip("\ufeff")
-    return tuple(c.strip() for c in line.split(sep))
+    return tuple(name.strip() for name in next(csv.reader([line], delimiter=sep), []))
 
 
 def _read_group(spark: SparkSession, files: Sequence[str], header: tuple[str, ...], sep: str) -> DataFrame:
@@ -45,6 +46,12 @@ def _read_group(spark: SparkSession, files: Sequence[str], header: tuple[str, ..
     return df.select(*[F.col(f"_c{i}").alias(name) for i, name in enumerate(header)])
 
 
+def _find(header: Sequence[str], names: Sequence[str]) -> str | None:
+    """The header's own spelling of the first of ``names`` that it has, whatever their case."""
+    spelled = {name.lower(): name for name in reversed(header)}
+    return next((spelled[name.lower()] for name in names if name.lower() in spelled), None)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -52,25 +59,26 @@ def read_delimited(
     sep: str = "\t",
     glob: str = "*.txt",
     aliases: dict[str, Sequence[str]] | None = None,
+    skip_unidentified: bool = False,
 ) -> DataFrame:
     """Files under ``path`` bound to ``schema`` by column name, whatever their column order.
 
     ``aliases`` maps a declared column to other header names that may stand in for it, in
-    priority order (the declared name itself comes first); a file lacking a column gives
-    nulls, and a file with none of a column's names is skipped when that column is the
-    first of the schema (its id). Values are cast with ``try_cast``.
+    priority order (the declared name itself comes first). Names match whatever their case. A
+    file lacking a column gives nulls; files lacking the first column of the schema (its id)
+    are an error that names them, unless ``skip_unidentified``. Values are cast with ``try_cast``.
     """
     aliases = aliases or {}
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for f in list_files(spark, path, glob):
         groups[file_header(spark, f, sep)].append(f)
     id_col = schema.fields[0].name
-    frames = []
+    frames, unidentified = [], []
     for header, files in sorted(groups.items()):
         cols = []
         for field in schema.fields:
             names = [field.name, *aliases.get(field.name, ())]
-            present = next((n for n in names if n in header), None)
+            present = _find(header, names)
             if present is None and field.name == id_col:
                 cols = None
                 break
@@ -78,8 +86,11 @@ def read_delimited(
             cols.append(F.expr(f"try_cast(`{present}` AS {field.dataType.simpleString()})").alias(field.name)
                         if present is not None else value.cast(field.dataType).alias(field.name))
         if cols is None:
+            unidentified += files
             continue
         frames.append(_read_group(spark, files, header, sep).select(*cols))
+    if unidentified and not skip_unidentified:
+        raise ValueError(f"No column {id_col!r} in: {', '.join(unidentified)}")
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]
@@ -95,8 +106,8 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     raw = raw.toDF(*header)
     cols = []
     for field in schema.fields:
-        if field.name in header:
-            cols.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name))
+        if present := _find(header, [field.name]):
+            cols.append(F.expr(f"try_cast(`{present}` AS {field.dataType.simpleString()})").alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from casestream.sources.delimited import read_delimited, read_lookup_csv
 from casestream.sources.tables import SCHEMAS
@@ -39,3 +40,29 @@ def test_lookup_csv_trims_header_and_drops_bom(spark):
     schema = T.StructType([T.StructField("unitid", T.LongType()), T.StructField("unitname", T.StringType())])
     rows = {r.unitname: r.unitid for r in read_lookup_csv(spark, path, schema).collect() if r.unitname}
     assert rows == {"mg/L": 1, "a, b": 2, "none": None}
+
+
+def test_header_quotes_and_case_do_not_lose_files(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, header in (("a", "e_patid\tyob"), ("b", '"e_patid"\t"yob"'), ("c", "E_PATID\tYOB")):
+        with open(os.path.join(work, f"{name}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(f"{header}\n{ord(name)}\t1950\n")
+    rows = read_delimited(spark, work, SCHEMAS["patient"]).select("e_patid", "yob").collect()
+    assert sorted(map(tuple, rows)) == [(97, 1950), (98, 1950), (99, 1950)]
+
+
+def test_files_without_an_id_column_are_named(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(work, "odd.txt"), "w", encoding="utf-8") as fh:
+        fh.write("person\tyob\n1\t1950\n")
+    with pytest.raises(ValueError, match=r"odd\.txt"):
+        read_delimited(spark, work, SCHEMAS["patient"])
+    assert read_delimited(spark, work, SCHEMAS["patient"], skip_unidentified=True).count() == 0
+
+
+def test_lookup_header_in_other_case(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "terms.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('MedicalTerm,MedCodes\nheight,"[1, 2]"\n')
+    row = read_lookup_csv(spark, path, SCHEMAS["codelist"]).first()
+    assert (row.medicalterm, row.medcodes) == ("height", "[1, 2]")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -79,7 +80,7 @@ def test_results_do_not_depend_on_file_layout(spark, odd):
             os.makedirs(os.path.join(work, name))
             _split_copy(src, os.path.join(work, name), 3)
         else:
-            os.link(src, os.path.join(work, name))
+            shutil.copyfile(src, os.path.join(work, name))
     a = StudyRun(spark, odd)
     b = StudyRun(spark, work)
     cols = ["subject_id", "seq", "code", "numeric_value", "split", "shard"]

@@ -210,7 +210,7 @@ def test_positions_match_brute_force_with_a_hot_group(spark):
     rows = [("hot", rnd.choice([None, 1, 2, 3, 4, 5]), rnd.random()) for _ in range(3000)]
     rows += [(f"g{rnd.randint(0, 300)}", rnd.choice([None, 1, 2]), rnd.random()) for _ in range(6000)]
     df = spark.createDataFrame(rows, "g string, k int, v double")
-    out = position_in_group(df, ["g"], [F.col("k"), F.col("v")], "pos", num_ranges=16).collect()
+    out = position_in_group(df, ["g"], [F.col("k"), F.col("v")], "pos").collect()
     got = {(r.g, r.k, r.v): r.pos for r in out}
     expected = {}
     for g in {r[0] for r in rows}:
@@ -219,7 +219,7 @@ def test_positions_match_brute_force_with_a_hot_group(spark):
             expected[r] = i
     assert got == expected
     weights = df.groupBy("g", "k").agg(F.count("*").alias("c"))
-    before = weight_before_in_group(weights, ["g"], [F.col("k")], "c", "b", num_ranges=16).collect()
+    before = weight_before_in_group(weights, ["g"], [F.col("k")], "c", "b").collect()
     for r in before:
         assert r.b == sum(1 for x in rows if x[0] == r.g and (x[1], r.k) != (None, None)
                           and (x[1] is None and r.k is not None or (x[1] is not None and r.k is not None and x[1] < r.k)))
