@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,8 +122,12 @@ def test_patterns_fill_sequences():
         assert sum(size * n for size, n in pattern) <= 32
         used.update({size: n * times for size, n in pattern})
     assert used == Counter(histogram)
-    needed = max(sum(s * n for s, n in histogram.items()) / 32, sum(n for s, n in histogram.items() if s > 16))
-    assert sum(times for _, times in plan) <= 1.02 * needed + 1
+    # Prices at which no pattern is worth more than one sequence bound the number from below.
+    sizes = np.array(sorted(histogram))
+    basis, _ = packing.solve_patterns(sizes, np.array([histogram[s] for s in sizes], float), 32)
+    prices = np.linalg.inv(basis.astype(float)).sum(axis=0)
+    assert prices @ packing.best_pattern(prices, sizes, 32) <= 1 + 1e-6
+    assert sum(times for _, times in plan) <= prices @ [histogram[s] for s in sizes] + 2
 
 
 def test_packing_places_every_token_once(spark):
