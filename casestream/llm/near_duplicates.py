@@ -4,9 +4,10 @@ Each hash function ranks a document's word shingles once and yields two signatur
 least and the greatest, so half as many functions are evaluated. Documents that agree in a band of
 signature values are compared on their full shingle sets; confirmed links form components.
 
-A band may be shared by thousands of different texts. Its members are then compared with one
-member, the centre, and in later rounds those in different components with another centre, until a
-round finds no link. Small bands are compared completely in the second round.
+A band may be shared by thousands of different texts. Its members are first compared with one member,
+the centre, which joins most of them. Those still apart are then compared completely: directly in
+small bands, and in crowded ones by their rarest shingles, since two sets that are similar enough must
+share one of those.
 """
 
 from __future__ import annotations
@@ -99,39 +100,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * shared >= similarity * total).select("a", "b")
 
 
-def link_sets(bands: DataFrame, sets: DataFrame, similarity: int) -> DataFrame | None:
-    """Components of the different texts that share bands: ``node`` and ``root``, or None."""
+def rare_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of different roots that could be similar enough, by prefix filtering.
+
+    ``apart`` has ``rep`` and ``root``. Order every set from rare to frequent shingles. Of two similar
+    sets, the greater has a shingle among its first ``size - least overlap with a smaller set + 1`` that
+    the smaller one has among its first ``size - least overlap with a greater set + 1``. Shingles of
+    one text only fill these places without making pairs, so texts that differ by edits of their own
+    rarely meet.
+    """
+    own = staged(sets.join(apart, "rep").select("rep", "root", F.size("own").alias("size"), "own"), "apart")
+    single = own.select("rep", F.explode("own").alias("shingle"))
+    common = staged(single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    ranked = single.join(common, "shingle").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    sized = ranked.join(own.drop("own"), "rep")
+    alone = F.col("size") - F.size("ranked")
+    long = F.col("size") - F.ceil(F.col("size") * similarity / 100) + 1 - alone
+    short = F.col("size") - F.ceil(F.col("size") * 2 * similarity / (100 + similarity)) + 1 - alone
+    first = sized.where(long > 0).select("rep", "root", "size", short.alias("short"), F.posexplode(F.slice("ranked", 1, long.cast("int"))))
+    first = first.select("rep", "root", "size", (F.col("pos") < F.col("short")).alias("early"), F.col("col.shingle").alias("shingle"))
+    first = staged(first, "rare")
+    # texts of a shingle's most frequent root need no comparison among themselves
+    roots = first.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+    mixed_roots = roots.agg(F.max_by("root", F.struct("n", "root")).alias("major"), F.count("*").alias("roots")).where("roots > 1")
+    several = first.join(mixed_roots, "shingle")
+    x, y = several.where("root != major").alias("x"), several.alias("y")
+    smaller = F.struct("x.size", "x.rep") < F.struct("y.size", "y.rep")
+    least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
+        (F.col("x.root") != F.col("y.root")) & (100 * least >= similarity * most)
+        & F.when(smaller, F.col("x.early")).otherwise(F.col("y.early"))
+    )
+    return met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+
+
+def with_roots(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of bands whose texts are not all connected, with ``root`` and the band's ``members``."""
+    roots = connected(links).withColumnRenamed("node", "rep")
+    known = staged(bands.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep")), "rooted")
+    sizes = known.groupBy("band").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return known.join(sizes.where("low < high").select("band", "members"), "band")
+
+
+def link_sets(bands: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Components of the different texts that share bands: ``node`` and ``root``."""
     centres = bands.groupBy("band").agg(F.min("rep").alias("a"))
     pairs = bands.join(centres, "band").where("a < rep").select("a", F.col("rep").alias("b")).distinct()
     tested = staged(pairs, "pairs")
     links = staged(confirmed(tested, sets, similarity), "confirmed")
-    if links.isEmpty():
-        roots = None
-    else:
-        roots = connected(links)
-    turn = 1
-    while True:
-        known = bands.withColumn("root", F.col("rep")) if roots is None else (
-            bands.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-        )
-        known = staged(known, "rooted")
-        open_bands = known.groupBy("band").agg(
-            F.count("*").alias("members"), F.min_by(F.struct("rep", "root"), F.xxhash64("rep", F.lit(turn))).alias("centre"),
-            F.min("root").alias("low"), F.max("root").alias("high"),
-        ).where("low < high").select("band", "members", "centre")
-        rest = known.join(open_bands, "band")
-        others = rest.where(F.col("root") != F.col("centre.root")).select(F.col("centre.rep").alias("x"), F.col("rep").alias("y"))
-        if turn == 1:
-            few = rest.where(F.col("members") <= SMALL_BAND).select("band", "rep", "root")
-            mates = few.select("band", F.col("rep").alias("x"), F.col("root").alias("root_x"))
-            others = others.union(few.join(mates, "band").where("rep > x and root != root_x").select("x", F.col("rep").alias("y")))
-        new = others.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        new = staged(new.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = staged(confirmed(new, sets, similarity), "confirmed")
-        if found.isEmpty():
-            return roots
-        tested, links, turn = tested.union(new), links.union(found), turn + 1
-        roots = connected(links)
+
+    rest = with_roots(bands, links)
+    few = rest.where(F.col("members") <= SMALL_BAND).select("band", F.col("rep").alias("b"), "root")
+    mates = few.select("band", F.col("b").alias("a"), F.col("root").alias("root_a"))
+    new = few.join(mates, "band").where("a < b and root != root_a").select("a", "b")
+    apart = rest.where(F.col("members") > SMALL_BAND).select("rep", "root").distinct()
+    new = new.union(rare_mates(apart, sets, similarity)).distinct().join(tested, ["a", "b"], "left_anti")
+    found = staged(confirmed(staged(new, "pairs"), sets, similarity), "confirmed")
+    return connected(links.union(found))
 
 
 def group_near_duplicates(
@@ -155,10 +180,8 @@ def group_near_duplicates(
     own = F.pandas_udf(list_shingles, "array<long>")(F.col("text"))
     sets = staged(texts.groupBy("rep").agg(F.min("text").alias("text")).select("rep", own.alias("own")), "shingles")
     roots = link_sets(bands, sets, similarity)
-    classes = kinds.select("set_a", "set_b", "rep")
-    if roots is not None:
-        classes = classes.join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-        classes = classes.select("set_a", "set_b", F.coalesce("root", "rep").alias("rep"))
+    classes = kinds.select("set_a", "set_b", "rep").join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+    classes = classes.select("set_a", "set_b", F.coalesce("root", "rep").alias("rep"))
     joined = signed.drop("bands").join(classes, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("rep")).otherwise(F.col("id"))
     return joined.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))

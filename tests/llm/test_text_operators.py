@@ -66,6 +66,32 @@ def test_equal_windows_are_removed_everywhere(spark):
         assert (got[key].n_words, got[key].n_removed) == (len(own), len(hit))
 
 
+def test_crowded_bands_lose_no_link(spark):
+    """Many variants of one made-up text share bands; their groups equal those of comparing all pairs."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(120):
+        words = list(texts[rng.randrange(len(texts))] if texts and rng.random() < 0.5 else base)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(len(words))] = f"x{i}-{rng.random()}"
+        texts.append(words[: rng.choice([150, 150, 140])])
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for _ in texts:  # lower the roots until none changes
+        before = list(root)
+        for i, x in enumerate(sets):
+            for j in range(i):
+                if 100 * len(x & sets[j]) >= 85 * len(x | sets[j]):
+                    root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    assert 10 < len(set(root)) < 115
+    got = near_duplicates.group_near_duplicates(table(spark, [" ".join(t) for t in texts])).collect()
+    first = min(r.doc_id for r in got)
+    assert {r.doc_id - first: r.component_id - first for r in got} == dict(enumerate(root))
+
+
 def test_near_duplicates_share_the_least_id(spark):
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table(spark, TEXTS)).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4, 8: 8, 9: 9}
