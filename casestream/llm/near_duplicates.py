@@ -103,11 +103,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def rare_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """All pairs (``a``, ``b``) of different roots that could be similar enough, by prefix filtering.
 
-    ``apart`` has ``rep`` and ``root``. Order every set from rare to frequent shingles. Of two similar
-    sets, the greater has a shingle among its first ``size - least overlap with a smaller set + 1`` that
-    the smaller one has among its first ``size - least overlap with a greater set + 1``. Shingles of
-    one text only fill these places without making pairs, so texts that differ by edits of their own
-    rarely meet.
+    ``apart`` has ``rep`` and ``root``. Order every set from rare to frequent shingles. Whatever stands
+    before the first shingle that two sets share is missing from their overlap, so this shingle must
+    come early enough in both to leave the overlap they need. Shingles of one text only fill places
+    without making pairs, so texts that differ by edits of their own rarely meet.
     """
     own = staged(sets.join(apart, "rep").select("rep", "root", F.size("own").alias("size"), "own"), "apart")
     single = own.select("rep", F.explode("own").alias("shingle"))
@@ -115,22 +114,18 @@ def rare_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     ranked = single.join(common, "shingle").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     sized = ranked.join(own.drop("own"), "rep")
     alone = F.col("size") - F.size("ranked")
-    long = F.col("size") - F.ceil(F.col("size") * similarity / 100) + 1 - alone
-    short = F.col("size") - F.ceil(F.col("size") * 2 * similarity / (100 + similarity)) + 1 - alone
-    first = sized.where(long > 0).select("rep", "root", "size", short.alias("short"), F.posexplode(F.slice("ranked", 1, long.cast("int"))))
-    first = first.select("rep", "root", "size", (F.col("pos") < F.col("short")).alias("early"), F.col("col.shingle").alias("shingle"))
+    early = F.col("size") - F.ceil(F.col("size") * similarity / 100) + 1 - alone
+    first = sized.where(early > 0).select("rep", "root", "size", alone.alias("alone"), F.posexplode(F.slice("ranked", 1, early.cast("int"))))
+    # the most shingles the text can share with another when this is the first that they share
+    first = first.select("rep", "root", "size", (F.col("size") - F.col("alone") - F.col("pos")).alias("left"), F.col("col.shingle").alias("shingle"))
     first = staged(first, "rare")
     # texts of a shingle's most frequent root need no comparison among themselves
     roots = first.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
     mixed_roots = roots.agg(F.max_by("root", F.struct("n", "root")).alias("major"), F.count("*").alias("roots")).where("roots > 1")
     several = first.join(mixed_roots, "shingle")
     x, y = several.where("root != major").alias("x"), several.alias("y")
-    smaller = F.struct("x.size", "x.rep") < F.struct("y.size", "y.rep")
-    least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
-        (F.col("x.root") != F.col("y.root")) & (100 * least >= similarity * most)
-        & F.when(smaller, F.col("x.early")).otherwise(F.col("y.early"))
-    )
+    enough = F.least("x.left", "y.left") * (100 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
+    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.root") != F.col("y.root")) & enough)
     return met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
 
 
