@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestream.functions.dates import day_first_date
-from casestream.functions.codes import starts_with_any
+from casestream.functions.codes import code_segment2, code_term, starts_with_any
 from casestream.operators.keep import keep_first
 from casestream.operators.lookup import broadcast_if_small
 from casestream.params import EXCLUDED_READ_PREFIXES
@@ -156,3 +156,43 @@ def crosswalk_funnel(codes: DataFrame, dictionary: DataFrame, best_rules: DataFr
             )
         ).alias("_s")
     ).select("_s.stage", "_s.codes")
+
+
+BASELINE_COLS = ("gender", "birth_decade", "region", "ethnicity", "imd", "smokingstatus")
+
+
+def cohort_baseline(subjects: DataFrame) -> DataFrame:
+    """How cases and controls spread over demographic groups; an unknown level is a level of its own.
+
+    Columns: characteristic, level, cases, controls, case_share, control_share (of all cases or controls).
+    """
+    decade = subjects.withColumn("birth_decade", (F.floor(F.col("yob") / 10) * 10).cast("int"))
+    levels = F.array(*[F.struct(F.lit(c).alias("characteristic"), F.col(c).cast("string").alias("level")) for c in BASELINE_COLS])
+    counts = decade.select("is_case", F.inline(levels)).groupBy("characteristic", "level").agg(
+        F.count_if(F.col("is_case") == 1).alias("cases"), F.count_if(F.col("is_case") == 0).alias("controls")
+    )
+    everyone = Window.partitionBy("characteristic")  # a few hundred counts, not subjects
+    return counts.select(
+        "*",
+        *[(F.col(c) / F.nullif(F.sum(c).over(everyone), F.lit(0))).alias(share)
+          for c, share in (("cases", "case_share"), ("controls", "control_share"))],
+    )
+
+
+def label_events(events: DataFrame, term_label: DataFrame) -> DataFrame:
+    """Each event's term with its display label: the smallest one if several are listed, null if none."""
+    labels = term_label.groupBy(F.col("code").alias("term")).agg(F.min("term").alias("label"))
+    termed = events.select("subject_id", "seq", "code", F.nullif(code_segment2("code"), F.lit("")).alias("term"))
+    return termed.join(labels, "term", "left").select("subject_id", "seq", "code", "term", "label")
+
+
+def quantile_tokens(events: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each value with a unit as a token: ``Q`` and how many of its group's nine deciles and maximum it reaches."""
+    steps = [f"quantile_{i}0" for i in range(1, 10)] + ["max"]
+    bounds = profile.select(F.col("identifier").alias("_term"), F.col("numunitid").alias("_unit"), F.array(*steps).alias("_steps"))
+    valued = events.where("numeric_value is not null and numunitid is not null").withColumn("identifier", code_term("code"))
+    joined = valued.join(bounds, F.col("identifier").eqNullSafe(F.col("_term")) & (F.col("numunitid") == F.col("_unit")))
+    reached = F.size(F.filter("_steps", lambda step: step <= F.col("numeric_value").cast("double")))
+    return joined.select(
+        "subject_id", "seq", "identifier", "numunitid", "numeric_value", F.concat(F.lit("Q"), reached.cast("string")).alias("token")
+    )

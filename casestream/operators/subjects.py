@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,10 +189,3 @@ def stratified_split(cohort: DataFrame, seed: int, holdout_denominator: int = 5)
         .otherwise(F.lit("test"))
     )
     return out.withColumn("split", split).drop("_h", "_pos", "_n")
-
-
-def holdout_sizes(n: int, denominator: int = 5) -> tuple[int, int, int]:
-    """(train, val, test) sizes of a group of ``n`` subjects."""
-    h = math.ceil(n / denominator)
-    test = math.ceil(h / 2)
-    return n - h, h - test, test

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casestream.functions.codes import raw_source
 from casestream.operators import codes, episodes, events
 from casestream.operators.lookup import broadcast_if_small
+from casestream.params import StudyParams
 from casestream.plans.study import StudyRun
 from casestream.sources import sinks
 from casestream.sources.tables import Tables
@@ -45,14 +46,14 @@ def map_prescription_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.map_prescription_codes(both, t.codelist, t.medical_dictionary, t.read("product_dictionary"))
 
 
-def medication_event_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def medication_event_streams(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
     """Observation and drug-episode streams cut at diagnosis, written as shards.
 
     Cohort events up to the diagnosis date (all of them without one); observations take the
     mapped codes, prescriptions are collapsed into episode start and end events; one birth
     per subject; shards as in the published streams; seq in publication order.
     """
-    run = StudyRun(spark, data_dir)
+    run = StudyRun(spark, data_dir, params=params)
     t = run.tables
     subj = broadcast_if_small(run.subjects.select("subject_id", "cancerdate"))
     cut = (F.col("cancerdate").isNull()) | (F.col("time") <= F.col("cancerdate"))
@@ -60,13 +61,14 @@ def medication_event_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = events.readable_observations(t.read("observation")).select(*events.EVENT_COLS)
     obs = obs.join(subj, "subject_id", "inner").filter(cut).drop("cancerdate")
     mapped_obs = codes.apply_code_tiers(
-        obs, run.code_tiers, raw_source("code")
+        obs, run.code_tiers, raw_source("code"), run.p.excluded_read_prefixes
     ).select("subject_id", "time", "code", "numeric_value")
 
     drugs = events.readable_drug_issues(t.read("drug_issue"))
     drugs = drugs.join(subj, "subject_id", "inner").filter(cut).drop("cancerdate")
     scripts = episodes.prescriptions(drugs, t.read("product_dictionary"))
-    episode_rows = episodes.episode_events(episodes.drug_episodes(episodes.assign_episodes(scripts)))
+    assigned = episodes.assign_episodes(scripts, run.p.episode_buffer_days)
+    episode_rows = episodes.episode_events(episodes.drug_episodes(assigned, run.p.default_duration_days))
     drug_events = episode_rows.select("subject_id", "time", "code", F.lit(None).cast("double").alias("numeric_value"))
 
     births = events.birth_events(run.subjects).select("subject_id", "time", "code", "numeric_value")

@@ -19,7 +19,8 @@ from casestream.operators.ranking import position_in_large_group
 from casestream.params import SPLIT_PUBLISHED_NAMES, StudyParams
 from casestream.plans.workspace import Workspace
 from casestream.sources import sinks
-from casestream.sources.tables import Tables
+from casestream.sources.delimited import read_lookup_csv
+from casestream.sources.tables import SCHEMAS, Tables, empty_table
 
 STREAM_COLS = ["subject_id", "time", "code", "numeric_value", "text_value", "numunitid", "split", "shard", "seq"]
 CLEAN_COLS = ["subject_id", "time", "code", "numeric_value", "text_value", "split", "shard", "seq"]
@@ -34,7 +35,7 @@ class StudyRun:
     """One study over the tables in ``data_dir``, writing into ``workspace``.
 
     ``mode`` is 'predefined' (cases from the case file) or 'registry' (cases from registry
-    rows at the study site on or after the start date). ``log_path`` is the cross-study
+    rows at the study site on or after the start date; no case file is read). ``log_path`` is the cross-study
     subject log; by default the run keeps its own.
     """
 
@@ -67,9 +68,13 @@ class StudyRun:
         log = cohort.read_subject_log(self.spark, self.log_path)
         return cohort.exclude_logged(self.pool, log, self.p.study)
 
+    @cached_property
+    def case_list(self) -> DataFrame:
+        return empty_table(self.spark, "case_list") if self.mode == "registry" else self.tables.case_list
+
     @cached_property
     def case_rows(self) -> DataFrame:
-        return cohort.flagged_case_rows(self.tables.case_list, self.eligible_pool, self.p.study)
+        return cohort.flagged_case_rows(self.case_list, self.eligible_pool, self.p.study)
 
     def _materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage output to the workspace and read it back (cuts lineage)."""
@@ -115,9 +120,11 @@ class StudyRun:
     @cached_property
     def enriched(self) -> DataFrame:
         """subject_id, is_case, e_pracid, gender, yob, cancerdate, site."""
-        diagnosis = subjects.study_diagnosis(
-            self.tables.registry, self.cases.select("subject_id", "cancerdate"), self.p.registry_site
-        )
+        dates = self.cases.select("subject_id", "cancerdate")
+        if self.mode == "registry":  # the date that made them a case, not an earlier diagnosis
+            diagnosis = dates.withColumn("site", F.lit(self.p.registry_site))
+        else:
+            diagnosis = subjects.study_diagnosis(self.tables.registry, dates, self.p.registry_site)
         return subjects.enrich_subjects(self.cohort, self.pool, diagnosis)
 
     @cached_property
@@ -126,9 +133,9 @@ class StudyRun:
         t = self.tables
         enriched = self.enriched
         with_region = subjects.attach_region(enriched, t.practice)
-        attrs = subjects.case_file_attributes(t.case_list).select("subject_id", "imd", "smokingstatus")
+        attrs = subjects.case_file_attributes(self.case_list).select("subject_id", "imd", "smokingstatus")
         ethnicity = subjects.resolve_ethnicity(
-            enriched, t.case_list, t.hes_patient, t.read("observation"), t.read("ethnicity_code")
+            enriched, self.case_list, t.hes_patient, t.read("observation"), t.read("ethnicity_code")
         ).select("subject_id", "ethnicity")
         split = subjects.stratified_split(self.cohort, self.p.seed, self.p.holdout_fraction_denominator).select(
             "subject_id", "split"
@@ -182,7 +189,7 @@ class StudyRun:
     def mapped(self) -> DataFrame:
         """Non-birth sorted events mapped through the tiers (with ``tier``)."""
         src = self.sorted_events.filter(F.col("code") != F.lit(BIRTH_CODE)).select(*events.EVENT_COLS)
-        return codes.apply_code_tiers(src, self.code_tiers, raw_source("code"))
+        return codes.apply_code_tiers(src, self.code_tiers, raw_source("code"), self.p.excluded_read_prefixes)
 
     @cached_property
     def births(self) -> DataFrame:
@@ -208,13 +215,16 @@ class StudyRun:
 
     @cached_property
     def shards(self) -> DataFrame:
-        """subject_id, split (published name), shard: whole subjects, ``shard_size`` per shard."""
-        with_events = self.deduped_events.select("subject_id").distinct()
-        return self._materialize(assign_shards(self.subjects, with_events, self.p.shard_size), "shards")
+        """subject_id, split (published name), shard: whole subjects, ``shard_size`` per shard.
+
+        Every subject has events, as each has a birth.
+        """
+        everyone = self.subjects.select("subject_id")
+        return self._materialize(assign_shards(self.subjects, everyone, self.p.shard_size), "shards")
 
     @cached_property
     def deduped_events(self) -> DataFrame:
-        """Same-day de-duplicated events, written once: shards and ordering both read them."""
+        """Same-day de-duplicated events, written once."""
         return self._materialize(self.same_day_deduped, "deduped_events")
 
     @cached_property
@@ -239,7 +249,8 @@ class StudyRun:
     # --------------------------------------------------------------- cleaning
     @cached_property
     def profile(self) -> DataFrame:
-        prof = cleaning.profile_measurements(self.streams)
+        built = self._materialize(cleaning.profile_measurements(self.streams), "profile")
+        prof = built.orderBy("identifier", F.desc("count"), "numunitid")
         sinks.write_table_csv(prof, self.ws.profile)
         return prof
 
@@ -260,19 +271,39 @@ class StudyRun:
 
     @cached_property
     def measurement_stats(self) -> DataFrame:
-        return cleaning.measurement_stats(self.streams, self.p.outlier_sigmas)
+        return self._materialize(cleaning.measurement_stats(self.streams, self.p.outlier_sigmas), "measurement_stats")
 
     @cached_property
     def cleaned(self) -> DataFrame:
         """Cleaned streams, renumbered per subject, under split=/shard=, read back."""
-        kept = cleaning.clean_events(self.streams, self.rules, self.measurement_stats)
-        renumbered = events.order_events(kept.drop("seq"))
-        out = renumbered.select(
-            "subject_id", "time", "code", F.col("numeric_value").cast("float").alias("numeric_value"),
-            "text_value", "split", "shard", "seq",
-        )
-        sinks.write_subject_shards(out, self.ws.cleaned_streams)
-        return sinks.read_subject_shards(self.spark, self.ws.cleaned_streams).select(*CLEAN_COLS)
+        return write_cleaned(self.streams, self.rules, self.measurement_stats, self.ws.cleaned_streams)
+
+
+def write_cleaned(streams: DataFrame, rules: DataFrame, stats: DataFrame, path: str) -> DataFrame:
+    """Clean published streams, renumber each subject's events, write shards to ``path`` and read them back."""
+    kept = cleaning.clean_events(streams, rules, stats)
+    renumbered = events.order_events(kept.drop("seq"))
+    out = renumbered.select(
+        "subject_id", "time", "code", F.col("numeric_value").cast("float").alias("numeric_value"),
+        "text_value", "split", "shard", "seq",
+    )
+    sinks.write_subject_shards(out, path)
+    return sinks.read_subject_shards(streams.sparkSession, path).select(*CLEAN_COLS)
+
+
+def reclean(spark: SparkSession, streams_path: str, sheet_path: str, workspace: Workspace,
+            params: StudyParams | None = None) -> DataFrame:
+    """Clean saved event streams with the rules sheet that a person filled in.
+
+    Only the saved streams and the sheet are read. The sheet is the CSV template with its rule
+    columns completed; lines left blank give no rule. A missing sheet is an error.
+    """
+    p = params or StudyParams()
+    rules = read_lookup_csv(spark, sheet_path, SCHEMAS["cleaning_rule"])
+    streams = sinks.read_subject_shards(spark, streams_path)
+    stats_path = workspace.path("measurement_stats")
+    sinks.write_events(cleaning.measurement_stats(streams, p.outlier_sigmas), stats_path)
+    return write_cleaned(streams, rules, spark.read.parquet(stats_path), workspace.cleaned_streams)
 
 
 #: Ranges of subject ids that are numbered in parallel.

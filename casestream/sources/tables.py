@@ -53,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("targetunit", S), ("conversionfactor", FL), ("conversionbias", FL),
         ("validmin", FL), ("validmax", FL),
     ),
+    "term_label": _schema(("code", S), ("term", S)),
 }
 
 ORDER_COLS = ("_file", "_row")
@@ -78,6 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     return df
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table that a study does without: its columns and positions, and no rows."""
+    return spark.createDataFrame([], T.StructType([*SCHEMAS[name], T.StructField("_file", S), T.StructField("_row", L)]))
+
+
 class Tables:
     """The extract's tables under one folder, read lazily with declared schemas."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections import Counter
 
@@ -31,8 +30,6 @@ def _norm(v, digits: int):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if isinstance(v, dt.datetime) and v.hour == v.minute == v.second == 0 and False:
-        return v.date()
     return v
 
 
