@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casestream.functions.codes import mapped_code, raw_source, starts_with_any
+from casestream.functions.codes import mapped_code, prefixed, raw_source, starts_with_any
 from casestream.operators.keep import keep_first, keep_first_in_file
 from casestream.operators.lookup import broadcast_if_small
 from casestream.params import EXCLUDED_READ_PREFIXES, LAB_TERMS
@@ -170,6 +170,16 @@ def apply_code_tiers(events: DataFrame, tiers: DataFrame, raw: Column,
     return out.select(*events.columns, "tier")
 
 
+#: Leads the code of an event that was kept although there was no code list to map it with.
+UNMAPPED_PREFIX = "MEDICAL//MAPPING_FAILED"
+
+
+def tag_unmapped(events: DataFrame) -> DataFrame:
+    """All events, their raw code marked as unmapped; a null code stays null. ``tier`` is null."""
+    tagged = prefixed(UNMAPPED_PREFIX, F.regexp_replace("code", "^medcodeid//", ""))
+    return events.withColumn("code", tagged).withColumn("tier", F.lit(None).cast("int"))
+
+
 def map_event_codes(events: DataFrame, codelist: DataFrame, dictionary: DataFrame,
                     lab_terms: tuple[str, ...] = LAB_TERMS) -> DataFrame:
     """Map ``medcodeid//<id>`` events through the four tiers; unmapped events are dropped."""

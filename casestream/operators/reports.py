@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestream.functions.dates import day_first_date
-from casestream.functions.codes import code_segment2, code_term, starts_with_any
+from casestream.functions.codes import code_segment2, code_term, raw_source, starts_with_any
 from casestream.operators.keep import keep_first
 from casestream.operators.lookup import broadcast_if_small
 from casestream.params import EXCLUDED_READ_PREFIXES
@@ -84,24 +84,19 @@ def trajectory_audit(observation: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def best_crosswalk_rule(crosswalk: DataFrame) -> DataFrame:
-    """Per concept, the active map rule with the lowest (mapGroup, mapPriority).
+    """Per concept, the active map rule with the lowest group, then priority, then target; nulls come last.
 
-    ``crosswalk`` has referencedComponentId, active, mapGroup, mapPriority, mapTarget.
+    ``crosswalk`` has referencedcomponentid, active, mapgroup, mappriority, maptarget.
     Columns: concept, map_group, map_priority, target.
     """
-    active = crosswalk.filter(F.col("active") == 1)
-    best = keep_first(
-        active,
-        ["referencedComponentId"],
-        [F.col("mapGroup"), F.col("mapPriority"), F.col("mapTarget")],
-        ["mapGroup", "mapPriority", "mapTarget"],
-    )
-    return best.select(
-        F.col("referencedComponentId").alias("concept"),
-        F.col("mapGroup").alias("map_group"),
-        F.col("mapPriority").alias("map_priority"),
-        F.col("mapTarget").alias("target"),
+    rules = crosswalk.filter("active = 1 and referencedcomponentid is not null").select(
+        F.col("referencedcomponentid").alias("concept"),
+        F.col("mapgroup").alias("map_group"),
+        F.col("mappriority").alias("map_priority"),
+        F.col("maptarget").alias("target"),
     )
+    fields = ["map_group", "map_priority", "target"]
+    return keep_first(rules, ["concept"], [o for c in fields for o in (F.col(c).isNull(), F.col(c))], fields)
 
 
 # Crosswalk targets that carry no classification: '#NIS' (not in scope) and '#NC' (not classifiable).
@@ -158,6 +153,20 @@ def crosswalk_funnel(codes: DataFrame, dictionary: DataFrame, best_rules: DataFr
     ).select("_s.stage", "_s.codes")
 
 
+def diagnosis_history(events: DataFrame, dictionary: DataFrame, best_rules: DataFrame) -> DataFrame:
+    """The classification codes that each subject's ``medcodeid//<id>`` events translate to.
+
+    Events whose concept's best rule has no meaningful target are left out. Events are reduced to one
+    for each subject, code and day before they are joined.
+    Columns: subject_id, target, first_time, last_time, days (different dates).
+    """
+    days = events.select("subject_id", raw_source("code").alias("medcodeid"), "time").where("medcodeid is not null").distinct()
+    targets = crosswalk_codes(days, dictionary, best_rules).select("medcodeid", "target")
+    return days.join(targets, "medcodeid").groupBy("subject_id", "target").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.countDistinct("time").alias("days")
+    )
+
+
 BASELINE_COLS = ("gender", "birth_decade", "region", "ethnicity", "imd", "smokingstatus")
 
 

@@ -57,6 +57,8 @@ class StudyParams:
     template_terms: tuple[str, ...] = field(default=LAB_TERMS + TEMPLATE_EXTRA_TERMS)
     lifestyle_terms: tuple[str, ...] = LIFESTYLE_TERMS
     excluded_read_prefixes: tuple[str, ...] = EXCLUDED_READ_PREFIXES
+    #: Without a code list, keep the events under a code that says so instead of failing.
+    tag_without_codelist: bool = False
 
     @property
     def registry_site(self) -> str:

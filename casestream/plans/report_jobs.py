@@ -11,6 +11,7 @@ from casestream.operators import reports
 from casestream.params import StudyParams
 from casestream.plans.study import StudyRun
 from casestream.plans.workspace import Workspace
+from casestream.sources.tables import Tables
 
 #: Cancer types in the order in which their studies choose subjects.
 STUDIES = ("pancreas", "liver", "stomach", "oesophagus", "bowel", "lung")
@@ -50,3 +51,29 @@ def define_all_study_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         run = StudyRun(spark, data_dir, Workspace(shared.path(study)), StudyParams(study=study), log_path=shared.subject_log)
         cohorts.append(run.cohort.select("subject_id", F.lit(study).alias("study"), F.col("is_case").cast("int").alias("is_case")))
     return reduce(DataFrame.unionByName, cohorts)
+
+
+def best_crosswalk_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map rule that counts for each clinical concept."""
+    return reports.best_crosswalk_rule(Tables(spark, data_dir).read("concept_crosswalk"))
+
+
+def crosswalk_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed medical codes that have a classification code, with both."""
+    t = Tables(spark, data_dir)
+    seen = t.read("observation").select("medcodeid").where("medcodeid is not null")
+    return reports.crosswalk_codes(seen, t.medical_dictionary, best_crosswalk_rule(spark, data_dir))
+
+
+def crosswalk_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many observed medical codes are left after each step towards a classification code."""
+    t = Tables(spark, data_dir)
+    seen = t.read("observation").select("medcodeid").where("medcodeid is not null")
+    return reports.crosswalk_funnel(seen, t.medical_dictionary, best_crosswalk_rule(spark, data_dir))
+
+
+def classify_diagnosis_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classification codes in each cohort subject's history, with first and last date."""
+    run = StudyRun(spark, data_dir)
+    best = best_crosswalk_rule(spark, data_dir)
+    return reports.diagnosis_history(run.windowed_events, run.tables.medical_dictionary, best)

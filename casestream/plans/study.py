@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,6 +180,17 @@ class StudyRun:
         return self.spark.read.parquet(self.ws.sorted_events)
 
     # ------------------------------------------------------- mapping stages
+    @cached_property
+    def has_codelist(self) -> bool:
+        """False if there is no code list and the study tags its events instead; otherwise that is an error."""
+        try:
+            self.tables.read("codelist")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND" or not self.p.tag_without_codelist:
+                raise
+            return False
+        return True
+
     @cached_property
     def code_tiers(self) -> DataFrame:
         """The resolved tier lookup (one row per mappable raw code), written once per run."""
@@ -188,7 +200,9 @@ class StudyRun:
     @cached_property
     def mapped(self) -> DataFrame:
         """Non-birth sorted events mapped through the tiers (with ``tier``)."""
-        src = self.sorted_events.filter(F.col("code") != F.lit(BIRTH_CODE)).select(*events.EVENT_COLS)
+        src = self.sorted_events.filter(~F.col("code").eqNullSafe(F.lit(BIRTH_CODE))).select(*events.EVENT_COLS)
+        if not self.has_codelist:
+            return codes.tag_unmapped(src)
         return codes.apply_code_tiers(src, self.code_tiers, raw_source("code"), self.p.excluded_read_prefixes)
 
     @cached_property

@@ -6,6 +6,8 @@ report tables (profiles, templates) are coalesced into a single CSV file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,34 @@ def write_subject_shards(df: DataFrame, root: str, order: list[str] | None = Non
     """Write ``split=<split>/shard=<shard>/`` Parquet with whole subjects per shard.
 
     The rows are range-partitioned on (split, shard, subject_id[, seq]) so each task writes
-    a contiguous, sorted slice and no shard is funnelled through a single task. The folder
-    is replaced as a whole: shards an earlier, longer run left behind are removed, and the
-    commit protocol only publishes files of tasks that finished.
+    a contiguous, sorted slice and no shard is funnelled through a single task. The new shards
+    are written beside ``root`` and take its place when they are complete, so a run that stops
+    early leaves the earlier shards as they were, and no shard of an earlier run stays among them.
     """
     order = order or ["split", "shard", "subject_id", "seq"]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    written = f"{root}.next-{uuid.uuid4().hex[:12]}"
     (
         df.repartitionByRange(n, *[F.col(c) for c in order])
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .partitionBy("split", "shard")
-        .parquet(root)
+        .write.partitionBy("split", "shard")
+        .parquet(written)
     )
+    put_in_place(df.sparkSession, written, root)
+
+
+def put_in_place(spark: SparkSession, written: str, root: str) -> None:
+    """Rename the finished folder ``written`` to ``root``.
+
+    A folder that stands there already is kept beside it as ``<root>.before-<id>``, for its owner
+    to delete.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(root)) and not files.rename(path(root), path(f"{root}.before-{uuid.uuid4().hex[:12]}")):
+        raise OSError(f"could not set the earlier folder aside: {root}")
+    if not files.rename(path(written), path(root)):
+        raise OSError(f"could not move {written} to {root}")
 
 
 def read_subject_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("validmin", FL), ("validmax", FL),
     ),
     "term_label": _schema(("code", S), ("term", S)),
+    "concept_crosswalk": _schema(
+        ("referencedcomponentid", S), ("active", I), ("mapgroup", I), ("mappriority", I), ("maptarget", S),
+    ),
 }
 
 ORDER_COLS = ("_file", "_row")

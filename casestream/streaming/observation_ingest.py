@@ -11,7 +11,7 @@ Two streaming queries read the same file source:
 Each query has its own checkpoint, and the file sink commits through its metadata log, so a
 restart after a failure neither loses nor repeats records. No watermark is used: a record
 entered years after its event date is still kept. The de-duplication state holds one key
-per record; for very large tables run it with the RocksDB state store provider.
+per record and lives in RocksDB, on the executors' disks rather than in their memory.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from casestream.functions.dates import day_first_date
 from casestream.sources.tables import SCHEMAS
 
 INGEST_COLS = ["obsid", "subject_id", "time", "code", "numeric_value", "numunitid", "entered"]
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -82,7 +83,12 @@ def start_ingest(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    return [_start(records, output, "records"), _start(bad, quarantine, "quarantine")]
+    earlier = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)  # a query takes the session's settings when it starts
+    try:
+        return [_start(records, output, "records"), _start(bad, quarantine, "quarantine")]
+    finally:
+        spark.conf.set(STATE_PROVIDER, earlier)
 
 
 def run_ingest_once(

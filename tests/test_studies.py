@@ -14,6 +14,7 @@ from casestream.operators import reports
 from casestream.plans import report_jobs
 from casestream.plans.study import StudyRun, reclean
 from casestream.plans.workspace import Workspace
+from casestream.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +93,32 @@ def test_nobody_serves_in_two_studies(spark, odd):
     rows = report_jobs.define_all_study_cohorts(spark, odd).collect()
     assert len({r.subject_id for r in rows}) == len(rows)
     assert [r.subject_id for r in rows if r.study == "pancreas"] and len({r.study for r in rows}) > 1
+
+
+def test_diagnosis_history_counts_days_of_the_best_rule(spark):
+    """Made-up events: codes 1 and 2 share a target, 3 has no meaningful one, 4 has no active rule."""
+    day = [dt.date(2012, 3, d) for d in range(1, 5)]
+    rows = [(7, day[1], "medcodeid//1"), (7, day[1], "medcodeid//2"), (7, day[1], "medcodeid//1"), (7, day[3], "medcodeid//2"),
+            (7, day[0], "medcodeid//3"), (7, day[0], "medcodeid//4"), (7, day[0], "medcodeid//9"), (7, day[0], None), (8, day[2], "medcodeid//1")]
+    dictionary = [("1", None, "a", 0), ("1", "c1", "a", 1), ("1", "c3", "a", 2), ("2", "c2", "a", 3), ("3", "c3", "a", 4), ("4", "c4", "a", 5)]
+    crosswalk = [("c1", 1, 1, None, "B2"), ("c1", 1, 1, 2, "A1"), ("c1", 0, 0, 0, "Z9"), ("c1", 1, None, 1, "Y8"),
+                 ("c2", 1, 1, 1, None), ("c2", 1, 1, 1, "A1"), ("c3", 1, 1, 1, "#NC"), ("c3", 1, 2, 1, "A1"), ("c4", 0, 1, 1, "A1")]
+    best = reports.best_crosswalk_rule(spark.createDataFrame(
+        crosswalk, "referencedcomponentid string, active int, mapgroup int, mappriority int, maptarget string"))
+    got = reports.diagnosis_history(
+        spark.createDataFrame(rows, "subject_id long, time date, code string"),
+        spark.createDataFrame(dictionary, "medcodeid string, snomedctconceptid string, _file string, _row long"), best)
+    assert sorted(map(tuple, got.collect())) == [(7, "A1", day[1], day[3], 2), (8, "A1", day[2], day[2], 1)]
+
+
+def test_a_stopped_run_leaves_the_earlier_shards(spark):
+    """Made-up events in two shards, then a run that fails and one that writes a single shard."""
+    path = Workspace.fresh(spark, "test").streams
+    rows = spark.range(10).selectExpr("'train' split", "int(id % 2) shard", "id subject_id", "1 seq")
+    sinks.write_subject_shards(rows, path)
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_subject_shards(rows.withColumn("code", rows.seq + 0).selectExpr(
+            "split", "shard", "subject_id", "seq", "if(subject_id = 9, raise_error('stopped'), code) code"), path)
+    assert sorted(r.subject_id for r in sinks.read_subject_shards(spark, path).collect()) == list(range(10))
+    sinks.write_subject_shards(rows.where("shard = 0"), path)
+    assert sorted(r.subject_id for r in sinks.read_subject_shards(spark, path).collect()) == [0, 2, 4, 6, 8]
