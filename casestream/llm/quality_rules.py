@@ -51,7 +51,8 @@ class Policy:
 
 
 BASE_POLICY = Policy("base-1", ("too_few_words", "repeated_phrases"))
-DEFAULT_POLICY = Policy("default-1", tuple(RULES))
+#: Repeated lines alone reject no document: most such texts are sound once the lines themselves are removed.
+DEFAULT_POLICY = Policy("default-2", tuple(rule for rule in RULES if rule != "repeated_lines"))
 
 
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
