@@ -12,6 +12,9 @@ share one of those.
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +24,12 @@ from casestream.llm.tables import read_table, staged
 from casestream.llm.word_windows import LOWER, distinct, hash_windows, hash_words, mixed
 
 SHINGLE = 5
-#: 24 bands of 5 values from 60 functions miss a pair of similarity 0.85 once in a million times.
-BANDS, BAND_VALUES = 24, 5
+BAND_VALUES = 5
 #: Percent of the union that two documents must share.
 SIMILARITY = 85
 #: Up to this many different texts in a band, all of them are compared with each other.
 SMALL_BAND = 12
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_VALUES // 2, np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = np.random.default_rng(12).integers(0, 1 << 63, (BANDS, BAND_VALUES), np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -39,23 +39,38 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return distinct(hash_windows(hash_words(words), min(size, len(words)))) if words else np.zeros(0, np.uint64)
 
 
-def band_hashes(own: np.ndarray) -> np.ndarray:
+def bands_needed(similarity: int) -> int:
+    """The even number of bands that miss a pair of this similarity at most once in a million times."""
+    agree = (min(similarity, 99) / 100) ** BAND_VALUES
+    return 2 * math.ceil(math.log(1e-6) / math.log(1 - agree) / 2)
+
+
+@cache
+def multipliers(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd numbers for the hash functions and for the places of their values in the bands."""
+    factors = np.random.default_rng(11).integers(0, 1 << 63, bands * BAND_VALUES // 2, np.uint64)
+    places = np.random.default_rng(12).integers(0, 1 << 63, (bands, BAND_VALUES), np.uint64)
+    return factors * np.uint64(2) + np.uint64(1), places * np.uint64(2) + np.uint64(1)
+
+
+def band_hashes(own: np.ndarray, bands: int) -> np.ndarray:
     """One hash for each band of the min-max signature."""
+    factors, places = multipliers(bands)
     if len(own) <= 2_000:
-        ranked = own[:, None] * _FACTORS
+        ranked = own[:, None] * factors
         values = np.concatenate((ranked.min(axis=0), ranked.max(axis=0)))
     else:
-        ranks = [own * factor for factor in _FACTORS]
+        ranks = [own * factor for factor in factors]
         values = np.array([r.min() for r in ranks] + [r.max() for r in ranks], np.uint64)
-    summed = (values.reshape(BANDS, BAND_VALUES) * _PLACES).sum(axis=1, dtype=np.uint64)
-    return mixed(summed + np.arange(BANDS, dtype=np.uint64))
+    summed = (values.reshape(bands, BAND_VALUES) * places).sum(axis=1, dtype=np.uint64)
+    return mixed(summed + np.arange(bands, dtype=np.uint64))
 
 
-def sign(texts: pd.Series) -> pd.DataFrame:
+def sign(texts: pd.Series, n_bands: int) -> pd.DataFrame:
     rows = []
     for text in texts:
         own = shingles(text)
-        bands = band_hashes(own).view(np.int64) if len(own) else np.zeros(0, np.int64)
+        bands = band_hashes(own, n_bands).view(np.int64) if len(own) else np.zeros(0, np.int64)
         both = (own.sum(dtype=np.uint64), mixed(own).sum(dtype=np.uint64))
         rows.append((len(own), *(int(x.view(np.int64)) for x in both), bands))
     return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands"])
@@ -163,7 +178,12 @@ def group_near_duplicates(
     word are linked with nothing. Rows without an id keep a null component unless an equal text has
     an id. Ids should be unique; rows that repeat one are compared by the least of their texts.
     """
-    signed = docs.select(F.col(id_col).alias("id"), F.pandas_udf(sign, SIGNATURE)(F.col(text_col)).alias("s"))
+    n_bands = bands_needed(similarity)
+
+    def signatures(texts: pd.Series) -> pd.DataFrame:
+        return sign(texts, n_bands)
+
+    signed = docs.select(F.col(id_col).alias("id"), F.pandas_udf(signatures, SIGNATURE)(F.col(text_col)).alias("s"))
     signed = staged(signed.select("id", "s.*"), "signatures")
     kinds = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     kinds = staged(kinds, "texts")
@@ -182,9 +202,11 @@ def group_near_duplicates(
     return joined.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
 
 
-def keep_representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_representatives(
+    docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents without those that have a near-duplicate of smaller id; rows without id stay."""
-    groups = group_near_duplicates(docs, id_col=id_col, text_col=text_col)
+    groups = group_near_duplicates(docs, similarity, id_col, text_col)
     copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("_copy")).distinct()
     return docs.join(staged(copies, "copies"), F.col(id_col) == F.col("_copy"), "left_anti")
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from casestream.llm import decontaminate, line_dedup, near_duplicates, packing, quality_rules
 from casestream.llm.tables import read_table, staged
 
+#: Percent of their five-word phrases that two documents share when only one of them is worth training on.
+NEAR_COPY = 80
+
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that fail a quality rule go."""
@@ -24,7 +27,7 @@ def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
-    return near_duplicates.keep_representatives(docs)
+    return near_duplicates.keep_representatives(docs, NEAR_COPY)
 
 
 def benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

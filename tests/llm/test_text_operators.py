@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casestream.llm import (
     decontaminate, language, line_dedup, near_duplicates, packing, quality_rules, secrets, sharding, substring_dedup,
 )
@@ -97,6 +98,13 @@ def test_near_duplicates_share_the_least_id(spark):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4, 8: 8, 9: 9}
 
 
+def test_training_text_leaves_out_copies_from_80_percent(spark):
+    words = BASE[:105]
+    docs = table(spark, [" ".join(words), changed(words, {30, 70})])  # 91 of 111 phrases shared: 82%
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()} == {0, 1}
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [0]
+
+
 def test_benchmark_in_blocks_equals_one_block(spark):
     benchmark = spark.createDataFrame(
         [(1, " ".join(BASE[10:40])), (2, "ONE"), (3, None), (None, "a B c")], "item_id long, text string"
