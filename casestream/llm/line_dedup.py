@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from casestream.llm.tables import read_table, staged
 
-#: A line on more than this share of a site's pages is boilerplate, if it is on MIN_PAGES pages at least.
-MAX_RATIO, MIN_PAGES = 0.1, 5
+#: A line on more than this share of a site's pages is boilerplate, if it is on MIN_PAGES pages at least:
+#: on a site of a few pages every line exceeds the share, and only a second page shows a repeat.
+MAX_RATIO, MIN_PAGES = 0.1, 2
 
 
 def _lines(text_col: str):

@@ -124,6 +124,13 @@ def test_boilerplate_goes_and_copied_pages_stay(spark):
     assert got == [f"content {i}" for i in range(8)] + ["menu", None]
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    texts = [f"page {i}\nfooter" for i in range(4)] + [f"post {i}" + "\nlicence" * (i < 4) for i in range(20)]
+    docs = table(spark, texts, ["small"] * 4 + ["larger"] * 20)
+    got = [r.text for r in line_dedup.drop_boilerplate(docs).orderBy("doc_id").collect()]
+    assert got == [f"page {i}" for i in range(4)] + [f"post {i}" for i in range(20)]
+
+
 def test_language_of_unseen_text(spark):
     model = language.CompressionClassifier({"a": b"red green blue " * 40, "b": b"uno dos tres " * 40})
     assert model.classify("Blue red GREEN red")[0] == "a" and model.classify("tres uno dos")[0] == "b"
