@@ -205,10 +205,18 @@ def group_near_duplicates(
 def keep_representatives(
     docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id; rows without id stay."""
-    groups = group_near_duplicates(docs, similarity, id_col, text_col)
-    copies = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(staged(copies, "copies"), F.col(id_col) == F.col("_copy"), "left_anti")
+    """One document of each group of near-duplicates: the one of least id, or any if none has an id.
+
+    Rows are told apart by a key of their own, because ids may repeat or be missing. It is written
+    with them, since a second reading could number them differently. Texts without a word all stay.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = group_near_duplicates(rows, similarity, "_row", text_col).select("_row", "component_id")
+    members = staged(groups.join(rows.select("_row", F.col(id_col).alias("_id")), "_row"), "members")
+    order = F.struct(F.col("_id").isNull(), "_id", "_row")
+    first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    copies = staged(members.select("_row").join(first, "_row", "left_anti"), "copies")
+    return rows.join(copies, "_row", "left_anti").drop("_row")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

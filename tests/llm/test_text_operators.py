@@ -105,6 +105,14 @@ def test_training_text_leaves_out_copies_from_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [0]
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(120)) for name in "abc")
+    rows = [(7, one), (7, one), (None, other), (None, other + " more"), (None, third), (9, third), (8, third), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:1]) for r in near_duplicates.keep_representatives(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, ""), (7, "a"), (None, "b"), (8, "c")]
+
+
 def test_benchmark_in_blocks_equals_one_block(spark):
     benchmark = spark.createDataFrame(
         [(1, " ".join(BASE[10:40])), (2, "ONE"), (3, None), (None, "a B c")], "item_id long, text string"
