@@ -66,8 +66,7 @@ SELECT part, filter_order, step, kept, removed, redundant, unique_fails, good_lo
 """
 
 
-@F.pandas_udf("words long, kinds long, capitals long, symbols long")
-def measured(texts: pd.Series) -> pd.DataFrame:
+def measure(texts: pd.Series) -> pd.DataFrame:
     """Words, different words, capitals A to Z, and symbols of each text."""
     rows = []
     for text in texts:
@@ -79,7 +78,7 @@ def measured(texts: pd.Series) -> pd.DataFrame:
 
 def text_filters(text: Column) -> dict[str, Column]:
     """Whether a text is rejected as too short, repetitive, written in capitals, or holding symbols."""
-    m = measured(text)
+    m = F.pandas_udf(measure, "words long, kinds long, capitals long, symbols long")(text)
     return {
         "A": m["words"] < 200, "B": 100 * m["kinds"] < 50 * m["words"],
         "C": 100 * m["capitals"] > 2 * F.char_length(text), "D": m["symbols"] > 0,
