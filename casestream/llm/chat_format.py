@@ -35,12 +35,23 @@ def unescape_role(role: Column) -> Column:
     return unescape(F.array_join(pieces, "\\"))
 
 
-def _placeholder(part: Column) -> Column:
-    """What a part leaves in the text; a part of unknown type leaves its text."""
-    attached = part["type"].isin("image", "audio", "document")
-    return F.when(attached, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit("")))
-    )
+def _is_attached(part: Column) -> Column:
+    return F.coalesce(part["type"].isin("image", "audio", "document"), F.lit(False))
+
+
+def _content(parts: Column) -> Column:
+    """The parts as marked-up text; a part of unknown type leaves its text.
+
+    Neighbouring texts are joined before they are escaped, since a mark could be spread over them.
+    """
+    def add(so_far: Column, part: Column) -> Column:
+        mark = F.concat(so_far["done"], escape(so_far["open"]), F.lit("<|"), part["type"], F.lit("|>"))
+        text = F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))
+        attached = _is_attached(part)
+        return F.struct(F.when(attached, mark).otherwise(so_far["done"]).alias("done"), F.when(attached, "").otherwise(text).alias("open"))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, add, lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def _expanded_tokens(part: Column) -> Column:
@@ -72,9 +83,9 @@ def format_chats(
     contents count as empty. Rows with a null conversation id form one conversation.
     """
     role, parts = F.coalesce(F.col(role_col), F.lit("")), F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>"))
-    content = F.array_join(F.transform(parts, _placeholder), "")
+    content = _content(parts)
     attached = F.transform(
-        F.filter(parts, lambda p: p["type"].isin("image", "audio", "document")),
+        F.filter(parts, _is_attached),
         lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _expanded_tokens(p).alias("tokens")),
     )
     one = turns.select(
