@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from casestream.plans.study import StudyRun
 from casestream.plans.workspace import Workspace
+from casestream.sources.delimited import read_with_damage
 from casestream.sources.stata import STATA_SCHEMAS, ingest_stata
+from casestream.sources.tables import SCHEMAS
 from casestream.streaming.observation_ingest import run_ingest_once
 
 
@@ -40,6 +42,22 @@ def ingest_stata_sources(spark: SparkSession, stata_dir: str, workspace: Workspa
     return out
 
 
+def ingest_damaged_files(
+    spark: SparkSession, text_dir: str, table: str, workspace: Workspace | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read a table's text files into Parquet; damaged lines go to a quarantine table.
+
+    Returns both tables as written. They have the same columns: ``reason``, ``file`` and ``line`` are
+    null for sound records, the table's own columns but the id for damaged lines.
+    """
+    ws = workspace or Workspace.fresh(spark, "ingest")
+    rows = read_with_damage(spark, text_dir, SCHEMAS[table])
+    paths = ws.path(table), ws.quarantine
+    for path, part in zip(paths, (rows.where("reason is null"), rows.where("reason is not null"))):
+        part.write.parquet(path)
+    return tuple(spark.read.schema(rows.schema).parquet(path) for path in paths)
+
+
 def full_study_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to a finished study: cohort and log, subject table, streams, profile,
     rules template and cleaned streams. Returns one row per written table with its size."""

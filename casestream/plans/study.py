@@ -37,7 +37,7 @@ class StudyRun:
 
     ``mode`` is 'predefined' (cases from the case file) or 'registry' (cases from registry
     rows at the study site on or after the start date; no case file is read). ``log_path`` is the cross-study
-    subject log; by default the run keeps its own.
+    subject log; by default the run keeps its own. ``tables`` replaces the Parquet tables of ``data_dir``.
     """
 
     def __init__(
@@ -48,9 +48,10 @@ class StudyRun:
         params: StudyParams | None = None,
         mode: str = "predefined",
         log_path: str | None = None,
+        tables: Tables | None = None,
     ):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables or Tables(spark, data_dir)
         self.ws = workspace or Workspace.fresh(spark, "study")
         self.p = params or StudyParams()
         if mode not in ("predefined", "registry"):

@@ -9,11 +9,15 @@ relying on physical row order.
 from __future__ import annotations
 
 import os
+import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casestream.sources.delimited import read_delimited
+
 L, I, S, D, FL = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(), T.FloatType()
 
 
@@ -101,3 +105,26 @@ class Tables:
         if name in SCHEMAS:
             return self.read(name, with_position=True)
         raise AttributeError(name)
+
+
+class TextTables(Tables):
+    """Tables of which some exist only as tab-separated files, in ``<text_dir>/<table>/``.
+
+    Such a table is converted to Parquet in ``converted_dir`` when it is first read, with each row's
+    position in the text files, since a study reads it several times.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, text_dir: str, converted_dir: str, names: Collection[str]):
+        super().__init__(spark, data_dir)
+        self.text_dir, self.converted_dir, self.names = text_dir, converted_dir, names
+        self.converted: dict[str, DataFrame] = {}
+
+    def read(self, name: str, with_position: bool = False) -> DataFrame:
+        if name not in self.names:
+            return super().read(name, with_position)
+        if name not in self.converted:
+            path = posixpath.join(self.converted_dir, name)
+            rows = read_delimited(self.spark, posixpath.join(self.text_dir, name), SCHEMAS[name], with_position=True)
+            rows.write.parquet(path)
+            self.converted[name] = self.spark.read.schema(rows.schema).parquet(path)
+        return self.converted[name] if with_position else self.converted[name].drop(*ORDER_COLS)

@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from casestream.sources.delimited import read_delimited, read_lookup_csv
+from casestream.sources.delimited import read_delimited, read_lookup_csv, read_with_damage
 from casestream.sources.tables import SCHEMAS
 
 
@@ -66,3 +66,30 @@ def test_lookup_header_in_other_case(spark):
         fh.write('MedicalTerm,MedCodes\nheight,"[1, 2]"\n')
     row = read_lookup_csv(spark, path, SCHEMAS["codelist"]).first()
     assert (row.medicalterm, row.medcodes) == ("height", "[1, 2]")
+
+
+def test_positions_follow_the_files_and_empty_text_is_not_null(spark):
+    """Made-up files whose blocks are read by different tasks."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, start in (("b", 3000), ("a", 0)):
+        with open(os.path.join(work, f"{name}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("e_patid\tgen_ethnicity\n" + "".join(f'{start + i}\t{chr(34) * 2 if i % 2 else ""}\n' for i in range(3000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_delimited(spark, work, SCHEMAS["hes_patient"], with_position=True).orderBy("_file", "_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [(r.e_patid, r.gen_ethnicity) for r in rows] == [(i, "" if i % 2 else None) for i in range(6000)]
+
+
+def test_damaged_lines_keep_their_text(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "patients.txt")
+    lines = ["1\t2\t1\t1950", "2\t2\t1", "3\t2\t1\t1950\t", "4\t2\tmale\t1950", "5\t\t\t", "x\t2\t1\t1950"]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(["e_patid\te_pracid\tgender\tyob", *lines]))
+    rows = read_with_damage(spark, os.path.dirname(path), SCHEMAS["patient"]).collect()
+    assert [tuple(r)[:5] for r in rows] == [
+        (1, 2, 1, 1950, None), (2, None, None, None, "too few fields"), (3, None, None, None, "too many fields"),
+        (4, None, None, None, "not a number"), (5, None, None, None, None), (None, None, None, None, "not a number")]
+    assert [r.line for r in rows] == [None, lines[1], lines[2], lines[3], None, lines[5]]
