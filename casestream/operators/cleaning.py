@@ -1,20 +1,20 @@
 """Measurement profiles, unit rules, lab-unit conversion and outlier removal.
 
-Exact order statistics are computed without buffering a group in one task: values are
-first compacted to (group, value, count), which Spark pre-aggregates in every task, then
-each distinct value learns how many values precede it (range-partitioned running sums),
-and the value covering each wanted position is picked by an ordinary aggregate. The
+Exact order statistics are selected in two rounds, so no task holds all values of a term: values
+are counted by range first, and only the ranges that hold a wanted position are looked into. The
 approximate variants use ``percentile_approx``, whose sketches merge map-side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casestream.functions.codes import code_term
+from casestream.functions.codes import code_segment2
 from casestream.operators.lookup import broadcast_if_small
 from casestream.operators.ranking import weight_before_in_group
 from casestream.params import LAB_TERMS, TEMPLATE_EXTRA_TERMS
@@ -22,6 +22,8 @@ from casestream.params import LAB_TERMS, TEMPLATE_EXTRA_TERMS
 DECILES = tuple(range(1, 10))
 PROFILE_COLS = ["identifier", "numunitid", "count", "min", "max", "mean"] + [f"quantile_{i}0" for i in DECILES]
 APPROX_ACCURACY = 10_000
+#: Added to the ranges of numbers, so that those of the smallest ones are positive as well.
+FIRST_RANGE = 70_000
 RULE_COLUMNS = [
     "identifiertype", "identifier", "unitid", "unitname", "targetunit",
     "conversionfactor", "conversionbias", "validmin", "validmax",
@@ -29,8 +31,8 @@ RULE_COLUMNS = [
 
 
 def identifier(code: Column | str = "code") -> Column:
-    """The term a cleaning rule or statistic is keyed on: the code's second segment, '/' removed."""
-    return code_term(code)
+    """The term a cleaning rule or statistic is keyed on: the code's second segment, '/' removed; it may be empty."""
+    return F.replace(code_segment2(code), F.lit("/"), F.lit(""))
 
 
 def route(code: Column | str = "code", value: Column | str = "numeric_value") -> Column:
@@ -45,6 +47,15 @@ def route(code: Column | str = "code", value: Column | str = "numeric_value") ->
     )
 
 
+def value_range(value: Column) -> Column:
+    """The 64th part of an octave that a number lies in, numbered in the order of the numbers.
+
+    Published values have single precision, of which a range holds at most 131,072 different ones.
+    """
+    size = F.floor(F.log(F.abs(value)) / math.log(2) * 64) + FIRST_RANGE
+    return F.when(value == 0, 0).when(value > 0, size).otherwise(-size).cast("int")
+
+
 def exact_positions(
     values: DataFrame,
     group_cols: Sequence[str],
@@ -56,21 +67,30 @@ def exact_positions(
 
     Columns: group columns, ``_n``, one column per target.
     """
-    group_cols = list(group_cols)
-    counted = (
-        values.filter(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    totals = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    placed = weight_before_in_group(counted, group_cols, [F.col(value_col)], "_c", "_before")
-    placed = placed.join(totals, group_cols, "inner")
-    picks = []
-    for name, fn in targets.items():
-        k = fn(F.col("_n"))
-        covers = (F.col("_before") <= k) & (k < F.col("_before") + F.col("_c"))
-        picks.append(F.min(F.when(covers, F.col(value_col))).alias(name))
-    return placed.groupBy(*group_cols).agg(F.first("_n").alias("_n"), *picks)
+    groups = list(group_cols)
+    placed = values.filter(F.col(value_col).isNotNull()).select(*groups, value_col, value_range(F.col(value_col)).alias("_range"))
+    ranges = placed.groupBy(*groups, "_range").agg(F.count("*").alias("_c"))
+    ranges = weight_before_in_group(ranges, groups, [F.col("_range")], "_c", "_start")
+    ranges = ranges.withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))  # a few hundred ranges
+
+    def holds(position: Column, start: str) -> Column:
+        return (F.col(start) <= position) & (position < F.col(start) + F.col("_c"))
+
+    wanted = reduce(Column.__or__, [holds(fn(F.col("_n")), "_start") for fn in targets.values()])
+    wanted = ranges.where(wanted).select(*[F.col(c).alias(f"_of_{c}") for c in groups], F.col("_range").alias("_in"), "_start", "_n")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in groups], F.col("_range") == F.col("_in"))
+    counted = placed.join(wanted, same).groupBy(*groups, "_range", "_start", "_n", value_col).agg(F.count("*").alias("_c"))
+    counted = weight_before_in_group(counted, [*groups, "_range"], [F.col(value_col)], "_c", "_earlier")
+    counted = counted.withColumn("_before", F.col("_start") + F.col("_earlier"))
+    picks = [F.min(F.when(holds(fn(F.col("_n")), "_before"), F.col(value_col))).alias(name) for name, fn in targets.items()]
+    return counted.groupBy(*groups).agg(F.first("_n").alias("_n"), *picks)
+
+
+def join_on(one: DataFrame, two: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which null keys are equal."""
+    named = two.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return one.join(named, same).drop(*[f"_of_{k}" for k in keys])
 
 
 def decile_position(i: int) -> Callable[[Column], Column]:
@@ -98,7 +118,7 @@ def profile_measurements(streams: DataFrame) -> DataFrame:
     deciles = exact_positions(
         vals, ["identifier", "numunitid"], "v", {f"quantile_{i}0": decile_position(i) for i in DECILES}
     ).drop("_n")
-    out = basic.join(deciles, ["identifier", "numunitid"], "inner").select(*PROFILE_COLS)
+    out = join_on(basic, deciles, ["identifier", "numunitid"]).select(*PROFILE_COLS)
     return out.orderBy(F.col("identifier").asc(), F.col("count").desc(), F.col("numunitid").asc())
 
 
@@ -152,27 +172,34 @@ def rules_template(profile: DataFrame, cleaning_rule: DataFrame,
     return out.orderBy(F.col("Identifier").asc(), F.col("count").desc(), F.col("UnitID").asc())
 
 
-def unit_rules(cleaning_rule: DataFrame) -> DataFrame:
-    """Usable rules per (identifier, unitid): 'MedicalTerm' rows, exact repeats counted once,
-    pairs with two different rules left out. Columns: identifier, unitid, factor, bias, lo, hi."""
+def rule_pairs(cleaning_rule: DataFrame) -> DataFrame:
+    """One row per (identifier, unitid) of the 'MedicalTerm' rules, exact repeats counted once.
+
+    Columns: identifier, unitid, rules (how many different ones), factor, bias, lo, hi.
+    """
     rules = cleaning_rule.select(*RULE_COLUMNS).filter(F.col("identifiertype") == "MedicalTerm").distinct()
-    single = rules.groupBy("identifier", "unitid").agg(
-        F.count(F.lit(1)).alias("_k"),
+    return rules.groupBy("identifier", "unitid").agg(
+        F.count(F.lit(1)).alias("rules"),
         F.first("conversionfactor").alias("factor"),
         F.first("conversionbias").alias("bias"),
         F.first("validmin").alias("lo"),
         F.first("validmax").alias("hi"),
     )
-    return single.filter(F.col("_k") == 1).drop("_k")
 
 
-def convert_lab_values(events: DataFrame, cleaning_rule: DataFrame) -> DataFrame:
-    """Convert each LAB event's value by its (term, unit) rule; rows are never dropped.
+def unit_rules(cleaning_rule: DataFrame) -> DataFrame:
+    """Usable rules: pairs with two different rules are left out. Columns: identifier, unitid, factor, bias, lo, hi."""
+    return rule_pairs(cleaning_rule).filter(F.col("rules") == 1).drop("rules")
+
+
+def judge_lab_values(events: DataFrame, cleaning_rule: DataFrame) -> DataFrame:
+    """LAB events with their converted value and what became of it (``outcome``); rows are never dropped.
 
     ``new = value * factor + coalesce(bias, 0)`` in double; the value becomes ``new`` when
-    inside ``[lo, hi]`` and null otherwise, or when there is no usable rule or unit.
+    inside ``[lo, hi]`` ('kept') and null otherwise ('out_of_range'), or when the pair of term and
+    unit has no rule ('no_rule'), two different ones, or one without factor or bound ('unusable_rule').
     """
-    rules = broadcast_if_small(unit_rules(cleaning_rule))
+    rules = broadcast_if_small(rule_pairs(cleaning_rule))
     keyed = events.withColumn("_ident", identifier("code"))
     joined = keyed.join(
         rules,
@@ -181,11 +208,19 @@ def convert_lab_values(events: DataFrame, cleaning_rule: DataFrame) -> DataFrame
     )
     v = F.col("numeric_value").cast("double")
     new = v * F.col("factor").cast("double") + F.coalesce(F.col("bias").cast("double"), F.lit(0.0))
-    ok = new.between(F.col("lo").cast("double"), F.col("hi").cast("double"))
-    converted = F.when(F.coalesce(ok, F.lit(False)), new)
-    return joined.select(*[c for c in events.columns if c != "numeric_value"], converted.alias("numeric_value")).select(
-        *events.columns
+    unusable = (F.col("rules") > 1) | F.col("factor").isNull() | F.col("lo").isNull() | F.col("hi").isNull()
+    outcome = (
+        F.when(F.col("rules").isNull(), "no_rule").when(unusable, "unusable_rule")
+        .when(new.between(F.col("lo").cast("double"), F.col("hi").cast("double")), "kept").otherwise("out_of_range")
     )
+    judged = joined.select(*[c for c in events.columns if c != "numeric_value"], new.alias("_new"), outcome.alias("outcome"))
+    value = F.when(F.col("outcome") == "kept", F.col("_new")).alias("numeric_value")
+    return judged.withColumn("numeric_value", value).select(*events.columns, "outcome")
+
+
+def convert_lab_values(events: DataFrame, cleaning_rule: DataFrame) -> DataFrame:
+    """Convert each LAB event's value by its (term, unit) rule; see ``judge_lab_values``."""
+    return judge_lab_values(events, cleaning_rule).drop("outcome")
 
 
 def _measurement_values(events: DataFrame, fit_on: str | None, by_unit: bool) -> tuple[DataFrame, list[str]]:
@@ -211,7 +246,7 @@ def measurement_stats(events: DataFrame, sigmas: float = 3.0, fit_on: str | None
         vals, keys, "v",
         {"_lo": lambda n: F.floor((n - 1) / 2), "_hi": lambda n: F.ceil((n - 1) / 2)},
     )
-    out = basic.join(mid.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("median")), keys)
+    out = join_on(basic, mid.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("median")), keys)
     return _with_bounds(out, sigmas, keys)
 
 
@@ -236,22 +271,44 @@ def _with_bounds(stats: DataFrame, sigmas: float, keys: list[str]) -> DataFrame:
     )
 
 
+def judge_measurements(events: DataFrame, stats: DataFrame) -> DataFrame:
+    """MEASUREMENT events with values, and whether they are inside their identifier's bounds (``outcome``).
+
+    An identifier with a single value has no spread: its rows are outliers, and so are all negative
+    values. The statistics table has one row per identifier (or per identifier and unit, when it
+    has a numunitid column).
+    """
+    units = [F.col("numunitid").alias("_unit")] if "numunitid" in stats.columns else []
+    bounds = broadcast_if_small(stats.select(F.col("identifier").alias("_ident"), *units, "lower", "upper"))
+    same = identifier("code").eqNullSafe(F.col("_ident"))
+    if units:
+        same &= F.col("numunitid").eqNullSafe(F.col("_unit"))
+    inside = F.col("numeric_value").cast("double").between(F.col("lower"), F.col("upper"))
+    outcome = F.when(inside, "kept").otherwise("outlier").alias("outcome")
+    return events.join(bounds, same, "left").select(*events.columns, outcome)
+
+
 def drop_measurement_outliers(events: DataFrame, stats: DataFrame) -> DataFrame:
-    """Keep MEASUREMENT events with values inside their identifier's bounds; drop the rest.
+    """Keep MEASUREMENT events with values inside their identifier's bounds; see ``judge_measurements``."""
+    return judge_measurements(events, stats).filter(F.col("outcome") == "kept").drop("outcome")
+
+
+OUTCOMES = ("kept", "no_rule", "unusable_rule", "out_of_range", "outlier")
+
 
-    An identifier with a single value has no spread and loses its rows; negative values
-    are always dropped. The statistics table has one row per identifier (or per identifier
-    and unit, when it has a numunitid column).
+def cleaning_effects(streams: DataFrame, cleaning_rule: DataFrame, stats: DataFrame, units: DataFrame) -> DataFrame:
+    """What cleaning does to the values of each family, term and unit: one exclusive outcome per event.
+
+    Columns: family, identifier, numunitid, unitname, events, and one count for each of ``OUTCOMES``.
     """
-    by_unit = "numunitid" in stats.columns
-    extra = [F.col("numunitid").alias("_unit")] if by_unit else []
-    bounds = broadcast_if_small(stats.select(F.col("identifier").alias("_ident"), *extra, "lower", "upper"))
-    keyed = events.withColumn("_ident", identifier("code"))
-    if by_unit:
-        keyed = keyed.withColumn("_unit", F.col("numunitid"))
-    joined = keyed.join(bounds, ["_ident", "_unit"] if by_unit else ["_ident"], "inner")
-    v = F.col("numeric_value").cast("double")
-    return joined.filter(v.between(F.col("lower"), F.col("upper"))).select(*events.columns)
+    routed = streams.withColumn("_route", route())
+    labs = judge_lab_values(routed.where("_route = 'lab'"), cleaning_rule)
+    judged = labs.unionByName(judge_measurements(routed.where("_route = 'measurement'"), stats))
+    counts = judged.groupBy(
+        F.when(F.col("_route") == "lab", "LAB").otherwise("MEASUREMENT").alias("family"), identifier().alias("identifier"), "numunitid"
+    ).agg(F.count("*").alias("events"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
+    names = units.groupBy(F.col("unitid").alias("numunitid")).agg(F.min("unitname").alias("unitname"))
+    return counts.join(names, "numunitid", "left").select("family", "identifier", "numunitid", "unitname", "events", *OUTCOMES)
 
 
 def clean_events(streams: DataFrame, cleaning_rule: DataFrame, stats: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from casestream.functions.codes import BIRTH_CODE, prefixed
 from casestream.functions.dates import day_first_date, first_of_year, years_before
@@ -196,18 +195,17 @@ def order_events(events: DataFrame, name: str = "seq", unit: bool = True) -> Dat
     return position_in_group(events, ["subject_id"], event_order(unit=unit), name)
 
 
+def order_in_shards(events: DataFrame, unit: bool = True) -> DataFrame:
+    """As ``order_events``, for events with ``split`` and ``shard``: each shard is put in one task, sorted by subject.
+
+    A shard holds a bounded number of whole subjects, so this one shuffle serves both the numbering
+    and the writing of shards.
+    """
+    shards = events.repartition("split", "shard")
+    return position_in_group(shards, ["split", "shard", "subject_id"], event_order(unit=unit), "seq")
+
+
 def attach_split(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """Inner join to the subject table: keeps cohort events and adds each subject's split."""
     s = broadcast_if_small(subjects.select("subject_id", "split"))
     return events.join(s, "subject_id", "inner")
-
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("subject_id", T.LongType()),
-        T.StructField("time", T.DateType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("numeric_value", T.DoubleType()),
-        T.StructField("numunitid", T.LongType()),
-    ]
-)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestream.functions.dates import day_first_date
-from casestream.functions.codes import code_segment2, code_term, raw_source, starts_with_any
+from casestream.functions.codes import code_segment2, raw_source, starts_with_any
+from casestream.operators.cleaning import identifier
 from casestream.operators.keep import keep_first
 from casestream.operators.lookup import broadcast_if_small
 from casestream.params import EXCLUDED_READ_PREFIXES
@@ -199,7 +200,7 @@ def quantile_tokens(events: DataFrame, profile: DataFrame) -> DataFrame:
     """Each value with a unit as a token: ``Q`` and how many of its group's nine deciles and maximum it reaches."""
     steps = [f"quantile_{i}0" for i in range(1, 10)] + ["max"]
     bounds = profile.select(F.col("identifier").alias("_term"), F.col("numunitid").alias("_unit"), F.array(*steps).alias("_steps"))
-    valued = events.where("numeric_value is not null and numunitid is not null").withColumn("identifier", code_term("code"))
+    valued = events.where("numeric_value is not null and numunitid is not null").withColumn("identifier", identifier("code"))
     joined = valued.join(bounds, F.col("identifier").eqNullSafe(F.col("_term")) & (F.col("numunitid") == F.col("_unit")))
     reached = F.size(F.filter("_steps", lambda step: step <= F.col("numeric_value").cast("double")))
     return joined.select(

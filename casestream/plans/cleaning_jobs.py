@@ -46,6 +46,12 @@ def drop_measurement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("subject_id", "seq", "numeric_value")
 
 
+def report_cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each term and unit cleaning keeps, and why the others are lost."""
+    run = StudyRun(spark, data_dir)
+    return cleaning.cleaning_effects(run.streams, run.rules, run.measurement_stats, run.tables.read("units"))
+
+
 def clean_event_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned shards from the published streams (written under split=/shard=)."""
     return StudyRun(spark, data_dir).cleaned

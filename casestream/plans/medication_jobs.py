@@ -75,7 +75,7 @@ def medication_event_streams(spark: SparkSession, data_dir: str, params: StudyPa
     stream = mapped_obs.unionByName(drug_events).unionByName(births)
     shards = run.shards
     rows = stream.join(shards, "subject_id", "inner")
-    ordered = events.order_events(rows, unit=False)
+    ordered = events.order_in_shards(rows, unit=False)
     out = ordered.select(
         "subject_id",
         F.col("time").cast("timestamp_ntz").alias("time"),

@@ -242,23 +242,15 @@ class StudyRun:
         """Same-day de-duplicated events, written once."""
         return self._materialize(self.same_day_deduped, "deduped_events")
 
+    @cached_property
+    def sharded_events(self) -> DataFrame:
+        """The events to publish with their subject's split and shard, not yet numbered."""
+        return self.deduped_events.join(self.shards, "subject_id", "inner")
+
     @cached_property
     def streams(self) -> DataFrame:
         """Published event streams under split=/shard=, read back."""
-        rows = self.deduped_events.join(self.shards, "subject_id", "inner")
-        ordered = events.order_events(rows)
-        published = ordered.select(
-            "subject_id",
-            F.col("time").cast("timestamp_ntz").alias("time"),
-            "code",
-            F.col("numeric_value").cast("float").alias("numeric_value"),
-            F.lit(None).cast("string").alias("text_value"),
-            "numunitid",
-            "split",
-            "shard",
-            "seq",
-        )
-        sinks.write_subject_shards(published, self.ws.streams)
+        sinks.write_subject_shards(stream_rows(self.sharded_events), self.ws.streams)
         return sinks.read_subject_shards(self.spark, self.ws.streams).select(*STREAM_COLS)
 
     # --------------------------------------------------------------- cleaning
@@ -277,12 +269,7 @@ class StudyRun:
 
     @cached_property
     def rules(self) -> DataFrame:
-        try:
-            df = self.tables.read("cleaning_rule")
-            df.schema
-        except Exception as exc:
-            raise FileNotFoundError(f"cleaning rules table is missing under {self.tables.data_dir}") from exc
-        return df
+        return self.tables.read("cleaning_rule")
 
     @cached_property
     def measurement_stats(self) -> DataFrame:
@@ -294,10 +281,25 @@ class StudyRun:
         return write_cleaned(self.streams, self.rules, self.measurement_stats, self.ws.cleaned_streams)
 
 
+def stream_rows(sharded: DataFrame) -> DataFrame:
+    """Numbered events in the form in which they are published."""
+    return events.order_in_shards(sharded).select(
+        "subject_id",
+        F.col("time").cast("timestamp_ntz").alias("time"),
+        "code",
+        F.col("numeric_value").cast("float").alias("numeric_value"),
+        F.lit(None).cast("string").alias("text_value"),
+        "numunitid",
+        "split",
+        "shard",
+        "seq",
+    )
+
+
 def write_cleaned(streams: DataFrame, rules: DataFrame, stats: DataFrame, path: str) -> DataFrame:
     """Clean published streams, renumber each subject's events, write shards to ``path`` and read them back."""
     kept = cleaning.clean_events(streams, rules, stats)
-    renumbered = events.order_events(kept.drop("seq"))
+    renumbered = events.order_in_shards(kept.drop("seq"))
     out = renumbered.select(
         "subject_id", "time", "code", F.col("numeric_value").cast("float").alias("numeric_value"),
         "text_value", "split", "shard", "seq",

@@ -27,26 +27,24 @@ def write_bounded(df: DataFrame, path: str, max_rows: int) -> None:
     df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
 
 
-def write_subject_shards(df: DataFrame, root: str, order: list[str] | None = None) -> None:
-    """Write ``split=<split>/shard=<shard>/`` Parquet with whole subjects per shard.
+def write_subject_shards(df: DataFrame, root: str) -> None:
+    """Write ``split=<split>/shard=<shard>/`` Parquet.
 
-    The rows are range-partitioned on (split, shard, subject_id[, seq]) so each task writes
-    a contiguous, sorted slice and no shard is funnelled through a single task. The new shards
-    are written beside ``root`` and take its place when they are complete, so a run that stops
-    early leaves the earlier shards as they were, and no shard of an earlier run stays among them.
+    Rows are written as they are dealt out and sorted; ``order_in_shards`` gives every shard one
+    file. The new shards are written beside ``root`` and take its place when they are complete, so a
+    run that stops early leaves the earlier shards as they were, and no shard of an earlier run stays
+    among them.
     """
-    order = order or ["split", "shard", "subject_id", "seq"]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     written = f"{root}.next-{uuid.uuid4().hex[:12]}"
-    (
-        df.repartitionByRange(n, *[F.col(c) for c in order])
-        .sortWithinPartitions(*order)
-        .write.partitionBy("split", "shard")
-        .parquet(written)
-    )
+    df.write.partitionBy("split", "shard").parquet(written)
     put_in_place(df.sparkSession, written, root)
 
 
+def replace_shards(df: DataFrame, root: str) -> None:
+    """Write the shards that ``df`` holds into ``root`` in place of the old ones; all others stay untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("split", "shard").parquet(root)
+
+
 def put_in_place(spark: SparkSession, written: str, root: str) -> None:
     """Rename the finished folder ``written`` to ``root``.
 

@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("targetunit", S), ("conversionfactor", FL), ("conversionbias", FL),
         ("validmin", FL), ("validmax", FL),
     ),
+    "units": _schema(("unitid", L), ("unitname", S)),
     "term_label": _schema(("code", S), ("term", S)),
     "concept_crosswalk": _schema(
         ("referencedcomponentid", S), ("active", I), ("mapgroup", I), ("mappriority", I), ("maptarget", S),
