@@ -446,6 +446,56 @@ grouped AS (
 SELECT identifier, numunitid, count, min, max, mean,
        {", ".join(f"vs[CAST(floor(((count - 1) * {i} + 5) / 10) AS BIGINT) + 1] AS quantile_{i}0" for i in range(1, 10))}
 FROM grouped"""
+COMPARE_EXPOSURES_SQL = f"""WITH {EVENT_STAGES_CTE},
+bounded AS (SELECT * FROM windows WHERE window_start IS NOT NULL AND window_end IS NOT NULL),
+exposed AS (
+  SELECT DISTINCT 'term' AS kind, split_part(code, '//', 2) AS name, subject_id FROM streams
+  WHERE code <> 'MEDS_BIRTH' AND split_part(code, '//', 2) <> 'pancreas_cancer'
+  UNION ALL
+  SELECT DISTINCT 'drug', p.drugsubstancename, d.e_patid
+  FROM drug_issue d JOIN product_dictionary p USING (prodcodeid) JOIN bounded w ON w.subject_id = d.e_patid
+  WHERE p.drugsubstancename IS NOT NULL
+    AND CAST(try_strptime(d.issuedate, '%d/%m/%Y') AS DATE) BETWEEN w.window_start AND w.window_end
+),
+sizes AS (SELECT count(*) FILTER (is_case = 1) AS cases, count(*) FILTER (is_case = 0) AS controls FROM bounded),
+counted AS (
+  SELECT kind, name, count(*) FILTER (is_case = 1) AS a, count(*) FILTER (is_case = 0) AS c
+  FROM exposed JOIN bounded USING (subject_id) GROUP BY kind, name
+)
+SELECT kind, name, a AS cases_exposed, cases - a AS cases_unexposed, c AS controls_exposed,
+       controls - c AS controls_unexposed, CAST(a * (controls - c) AS DOUBLE) / nullif((cases - a) * c, 0) AS odds_ratio
+FROM counted, sizes"""
+
+COMPARE_LAB_TRENDS_SQL = f"""WITH {EVENT_STAGES_CTE},
+placed AS (
+  SELECT replace(split_part(s.code, '//', 2), '/', '') AS identifier, s.subject_id, w.is_case,
+         CAST(CAST(l.numeric_value AS FLOAT) AS DOUBLE) AS v,
+         (SELECT min(k) FROM range(5) r(k) WHERE CAST(s.time AS DATE) >= w.window_end - to_years(CAST(k + 1 AS INTEGER))) AS k
+  FROM labs l JOIN streams s USING (subject_id, seq) JOIN windows w USING (subject_id)
+  WHERE l.numeric_value IS NOT NULL
+),
+own AS (SELECT identifier, k, is_case, subject_id, avg(v) AS m FROM placed WHERE k IS NOT NULL GROUP BY ALL)
+SELECT identifier, CAST(k AS INTEGER) AS years_before, count(*) FILTER (is_case = 1) AS cases,
+       count(*) FILTER (is_case = 0) AS controls, avg(m) FILTER (is_case = 1) AS case_mean,
+       avg(m) FILTER (is_case = 0) AS control_mean
+FROM own GROUP BY identifier, k"""
+
+CODES_MISSING_FROM_CODELIST_SQL = f"""WITH {EVENT_STAGES_CTE},
+first_terms AS (
+  SELECT medcodeid, arg_min(coalesce(term, ''), file_row_number) AS term
+  FROM (SELECT *, row_number() OVER () AS file_row_number FROM medical_dictionary) GROUP BY medcodeid
+)
+SELECT e.raw AS medcodeid, t.term, b.read_code,
+       CASE WHEN b.read_code IS NULL OR regexp_matches(b.read_code, '^(0|9|EMI|\\^ES)') THEN 'dropped' ELSE 'parent_code' END AS fate,
+       count(*) AS records, count(DISTINCT e.subject_id) AS subjects,
+       count(DISTINCT e.subject_id) FILTER (c.is_case = 1) AS cases
+FROM (SELECT subject_id, substr(code, 12) AS raw FROM sorted WHERE code <> 'MEDS_BIRTH') e
+JOIN cohort c ON c.subject_id = e.subject_id
+LEFT JOIN first_terms t ON t.medcodeid = e.raw
+LEFT JOIN bridge b ON b.medcodeid = e.raw
+WHERE e.raw NOT IN (SELECT code FROM code_map WHERE list IN ('medcodes', 'medcodes2'))
+  AND (b.read_code IS NULL OR b.read_code NOT IN (SELECT code FROM code_map WHERE list = 'readcodelist'))
+GROUP BY ALL"""
 
 
 def reference_sql() -> dict[str, str]:
@@ -487,4 +537,7 @@ def reference_sql() -> dict[str, str]:
         "convert_lab_units": CONVERT_LAB_UNITS_SQL,
         "drop_measurement_outliers": DROP_MEASUREMENT_OUTLIERS_SQL,
         "profile_measurements": PROFILE_MEASUREMENTS_SQL,
+        "compare_exposures_before_diagnosis": COMPARE_EXPOSURES_SQL,
+        "compare_lab_trends_before_diagnosis": COMPARE_LAB_TRENDS_SQL,
+        "list_codes_missing_from_codelist": CODES_MISSING_FROM_CODELIST_SQL,
     }
