@@ -37,7 +37,8 @@ class StudyRun:
 
     ``mode`` is 'predefined' (cases from the case file) or 'registry' (cases from registry
     rows at the study site on or after the start date; no case file is read). ``log_path`` is the cross-study
-    subject log; by default the run keeps its own. ``tables`` replaces the Parquet tables of ``data_dir``.
+    subject log; by default the run keeps its own. ``tables`` replaces the Parquet tables of ``data_dir``,
+    and ``taken`` (study, subject_id) what the log says about other studies' subjects.
     """
 
     def __init__(
@@ -49,6 +50,7 @@ class StudyRun:
         mode: str = "predefined",
         log_path: str | None = None,
         tables: Tables | None = None,
+        taken: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = tables or Tables(spark, data_dir)
@@ -58,6 +60,7 @@ class StudyRun:
             raise ValueError(f"unknown cohort mode: {mode}")
         self.mode = mode
         self.log_path = log_path or self.ws.subject_log
+        self.taken = taken
 
     # ---------------------------------------------------------------- cohort
     @cached_property
@@ -67,7 +70,7 @@ class StudyRun:
     @cached_property
     def eligible_pool(self) -> DataFrame:
         """The pool without subjects logged by other studies."""
-        log = cohort.read_subject_log(self.spark, self.log_path)
+        log = cohort.read_subject_log(self.spark, self.log_path) if self.taken is None else self.taken
         return cohort.exclude_logged(self.pool, log, self.p.study)
 
     @cached_property

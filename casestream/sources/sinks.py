@@ -40,9 +40,12 @@ def write_subject_shards(df: DataFrame, root: str) -> None:
     put_in_place(df.sparkSession, written, root)
 
 
-def replace_shards(df: DataFrame, root: str) -> None:
-    """Write the shards that ``df`` holds into ``root`` in place of the old ones; all others stay untouched."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("split", "shard").parquet(root)
+def replace_shards(df: DataFrame, root: str, keys: tuple[str, ...] = ("split", "shard")) -> None:
+    """Write the shards that ``df`` holds into ``root`` in place of the old ones; all others stay untouched.
+
+    The old files go when all new ones are written, so ``df`` may read from ``root``.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(root)
 
 
 def put_in_place(spark: SparkSession, written: str, root: str) -> None:
