@@ -6,8 +6,8 @@ signature values are compared on their full shingle sets; confirmed links form c
 
 A band may be shared by thousands of different texts. Its members are first compared with one member,
 the centre, which joins most of them. Those still apart are then compared completely: directly in
-small bands, and in crowded ones by their rarest shingles, since two sets that are similar enough must
-share one of those.
+small bands, and in crowded ones by the rarest shingles in which they differ from the centre, since two
+texts that are similar to each other but not to the centre must share one of those.
 """
 
 from __future__ import annotations
@@ -115,32 +115,56 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * shared >= similarity * total).select("a", "b")
 
 
-def rare_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of different roots that could be similar enough, by prefix filtering.
+def differing_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of one centre and different roots that could be similar enough.
 
-    ``apart`` has ``rep`` and ``root``. Order every set from rare to frequent shingles. Whatever stands
-    before the first shingle that two sets share is missing from their overlap, so this shingle must
-    come early enough in both to leave the overlap they need. Shingles of one text only fill places
-    without making pairs, so texts that differ by edits of their own rarely meet.
+    ``apart`` has ``centre``, ``rep`` and ``root``. Every text is described by the shingles in which it
+    differs from its centre. A text that is too far from the centre can only be similar to another one
+    if they share a part of these differences, while what all texts of a template have in common plays
+    no role. The pairs are found by prefix filtering: order the differences from rare to frequent;
+    whatever stands before the first one that two texts share is missing from their overlap, so it must
+    come early enough in both.
     """
-    own = staged(sets.join(apart, "rep").select("rep", "root", F.size("own").alias("size"), "own"), "apart")
-    single = own.select("rep", F.explode("own").alias("shingle"))
-    common = staged(single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common")
-    ranked = single.join(common, "shingle").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
-    sized = ranked.join(own.drop("own"), "rep")
-    alone = F.col("size") - F.size("ranked")
-    early = F.col("size") - F.ceil(F.col("size") * similarity / 100) + 1 - alone
-    first = sized.where(early > 0).select("rep", "root", "size", alone.alias("alone"), F.posexplode(F.slice("ranked", 1, early.cast("int"))))
-    # the most shingles the text can share with another when this is the first that they share
-    first = first.select("rep", "root", "size", (F.col("size") - F.col("alone") - F.col("pos")).alias("left"), F.col("col.shingle").alias("shingle"))
-    first = staged(first, "rare")
+    own = apart.where("centre != rep").join(sets, "rep")
+    both = own.join(sets.select(F.col("rep").alias("centre"), F.col("own").alias("middle")), "centre")
+    differences = F.concat(F.array_except("own", "middle"), F.array_except("middle", "own"))
+    described = both.select("centre", "rep", "root", F.size("own").alias("size"), F.size("middle").alias("middle"), differences.alias("differ"))
+    described = staged(described.withColumn("differing", F.size("differ")), "apart")
+    single = described.select("centre", "rep", F.explode("differ").alias("shingle"))
+    common = staged(single.groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    ranked = single.join(common, ["centre", "shingle"]).groupBy("centre", "rep").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    sized = ranked.join(described.drop("differ"), ["centre", "rep"])
+
+    # Similar texts differ in at most this part of the sum of their sizes.
+    part = (100 - similarity) / (100 + similarity)
+    size, middle, differing = F.col("size"), F.col("middle"), F.col("differing")
+    far = (100 + similarity) * differing > (100 - similarity) * (size + middle)
+
+    def early(overlap):
+        """How many of the common differences can be the first shared one, if more than ``overlap`` must be shared."""
+        needed = F.greatest(F.floor(overlap - 1e-6) + 1, F.lit(1))
+        return F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int")
+
+    # Texts near the centre are linked with it already, so one of two partners is far from it.
+    to_far = early((differing + part * (middle - size)) / 2)
+    to_near = F.when(far, F.greatest(to_far, early((differing - part * (size + middle)) / 2))).otherwise(to_far)
+    first = sized.select("centre", "rep", "root", "size", "differing", far.alias("far"), to_far.alias("to_far"),
+                         F.size("ranked").alias("common"), F.posexplode(F.slice("ranked", 1, to_near)))
+    # the most differences the text can share with another when this is the first that they share
+    first = first.select("*", (F.col("common") - F.col("pos")).alias("left"), F.col("col.shingle").alias("shingle"))
+    first = staged(first.drop("col", "common"), "rare")
     # texts of a shingle's most frequent root need no comparison among themselves
-    roots = first.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
-    mixed_roots = roots.agg(F.max_by("root", F.struct("n", "root")).alias("major"), F.count("*").alias("roots")).where("roots > 1")
-    several = first.join(mixed_roots, "shingle")
+    roots = first.groupBy("centre", "shingle", "root").agg(F.count("*").alias("n"), F.bool_and("far").alias("far")).groupBy("centre", "shingle")
+    mixed_roots = roots.agg(
+        F.max_by("root", F.struct("n", "root")).alias("major"), F.count("*").alias("roots"), F.bool_and("far").alias("all_far"))
+    several = first.join(mixed_roots.where("roots > 1"), ["centre", "shingle"]).where("pos < to_far or not all_far")
     x, y = several.where("root != major").alias("x"), several.alias("y")
-    enough = F.least("x.left", "y.left") * (100 + similarity) >= similarity * (F.col("x.size") + F.col("y.size"))
-    met = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.root") != F.col("y.root")) & enough)
+    in_time = F.expr("(x.far or y.far) and (not x.far or y.pos < y.to_far) and (not y.far or x.pos < x.to_far)")
+    needed = F.col("x.differing") + F.col("y.differing") - part * (F.col("x.size") + F.col("y.size"))
+    enough = 2 * F.least("x.left", "y.left") >= needed - 1e-6
+    met = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))).where(
+        (F.col("x.root") != F.col("y.root")) & in_time & enough)
     return met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
 
 
@@ -163,8 +187,9 @@ def link_sets(bands: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     few = rest.where(F.col("members") <= SMALL_BAND).select("band", F.col("rep").alias("b"), "root")
     mates = few.select("band", F.col("b").alias("a"), F.col("root").alias("root_a"))
     new = few.join(mates, "band").where("a < b and root != root_a").select("a", "b")
-    apart = rest.where(F.col("members") > SMALL_BAND).select("rep", "root").distinct()
-    new = new.union(rare_mates(apart, sets, similarity)).distinct().join(tested, ["a", "b"], "left_anti")
+    apart = rest.where(F.col("members") > SMALL_BAND).join(centres.withColumnRenamed("a", "centre"), "band")
+    apart = apart.select("centre", "rep", "root").distinct()
+    new = new.union(differing_mates(apart, sets, similarity)).distinct().join(tested, ["a", "b"], "left_anti")
     found = staged(confirmed(staged(new, "pairs"), sets, similarity), "confirmed")
     return connected(links.union(found))
 

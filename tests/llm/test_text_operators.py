@@ -95,6 +95,28 @@ def test_crowded_bands_lose_no_link(spark):
     assert {r.doc_id - first: r.component_id - first for r in got} == dict(enumerate(root))
 
 
+def test_compared_pairs_grow_with_the_texts(spark):
+    """Made-up variants of one text that are all just too different: hardly any pair needs a full comparison."""
+    rng = random.Random(3)
+    sets, template = [], [f"w{i}" for i in range(200)]
+    for i in range(200):
+        words = list(template)
+        for _ in range(3):
+            words[rng.randrange(len(words))] = f"x{i}-{rng.random()}"
+        sets.append((i, i, near_duplicates.shingles(" ".join(words)).view("int64").tolist()))
+    rows = spark.createDataFrame(sets, "rep long, root long, own array<long>")
+    apart = rows.select(F.lit(0).cast("long").alias("centre"), "rep", "root")
+    found = {tuple(r) for r in near_duplicates.differing_mates(apart, rows.select("rep", "own"), 85).collect()}
+    alike = set()
+    for i, _, x in sets[1:]:
+        for j, _, y in sets[1:i]:
+            shared = len(set(x) & set(y))
+            if 100 * shared >= 85 * (len(x) + len(y) - shared):
+                alike.add((j, i))
+    near = {i for i, _, x in sets[1:] if 100 * len(set(x) & set(sets[0][2])) >= 85 * len(set(x) | set(sets[0][2]))}
+    assert {p for p in alike if not near.issuperset(p)} <= found and len(found) < 10 * len(sets)
+
+
 def test_near_duplicates_share_the_least_id(spark):
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table(spark, TEXTS)).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4, 8: 8, 9: 9}
