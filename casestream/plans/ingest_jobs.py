@@ -51,7 +51,9 @@ def ingest_damaged_files(
     null for sound records, the table's own columns but the id for damaged lines.
     """
     ws = workspace or Workspace.fresh(spark, "ingest")
-    rows = read_with_damage(spark, text_dir, SCHEMAS[table])
+    lines = read_with_damage(spark, text_dir, SCHEMAS[table])
+    lines.write.parquet(ws.path("parsed_lines"))  # both tables choose from it, so every line is parsed once
+    rows = spark.read.schema(lines.schema).parquet(ws.path("parsed_lines"))
     paths = ws.path(table), ws.quarantine
     for path, part in zip(paths, (rows.where("reason is null"), rows.where("reason is not null"))):
         part.write.parquet(path)

@@ -161,10 +161,11 @@ def read_with_damage(
     frames = []
     for header, files, places in files_by_header(spark, path, schema, sep, glob, aliases, False):
         n = len(names_in(header, sep))
-        lines = spark.read.text(files).select(
-            F.regexp_replace("value", "^\ufeff", "").alias("line"), F.col("_metadata.file_path").alias("file"))
+        line = F.when(F.startswith("value", F.lit("\ufeff")), F.expr("substr(value, 2)")).otherwise(F.col("value"))
+        lines = spark.read.text(files).select(line.alias("line"), F.col("_metadata.file_path").alias("file"))
         # quoted fields may hold separators
-        fields = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(sep)) + 1
+        bare = F.when(F.contains("line", F.lit('"')), F.regexp_replace("line", '"[^"]*"', "")).otherwise(F.col("line"))
+        fields = F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
         ddl = ", ".join(f"_c{i} string" for i in range(n))
         parsed = lines.where((F.col("line") != header) & (F.col("line") != "")).select(
             "*", fields.alias("fields"), F.from_csv("line", ddl, {"sep": sep, **FORMAT}).alias("raw"))

@@ -7,7 +7,10 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import types as T
 
+from casestream.plans.ingest_jobs import ingest_damaged_files
+from casestream.plans.workspace import Workspace
 from casestream.sources.delimited import read_delimited, read_lookup_csv, read_with_damage
 from casestream.sources.tables import SCHEMAS
 
@@ -93,3 +96,18 @@ def test_damaged_lines_keep_their_text(spark):
         (1, 2, 1, 1950, None), (2, None, None, None, "too few fields"), (3, None, None, None, "too many fields"),
         (4, None, None, None, "not a number"), (5, None, None, None, None), (None, None, None, None, "not a number")]
     assert [r.line for r in rows] == [None, lines[1], lines[2], lines[3], None, lines[5]]
+
+
+def test_each_damaged_or_sound_line_is_parsed_into_one_row(spark, tmp_path):
+    """The lines are made up, some of them damaged on purpose."""
+    schema = T.StructType([T.StructField("obsid", T.LongType()), T.StructField("obsdate", T.StringType())])
+    (tmp_path / "bars.txt").write_text('\ufeffobsid|obsdate\n1|"a|b"\n2\n3|c|d\n')
+    rows = read_with_damage(spark, str(tmp_path), schema, sep="|").select("obsid", "obsdate", "reason").collect()
+    assert {tuple(r) for r in rows} == {(1, "a|b", None), (2, None, "too few fields"), (3, None, "too many fields")}
+    names = SCHEMAS["observation"].names
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "lines.txt").write_text("\t".join(names) + "\n7\t1\t2\t\t\t\t\t\n8\t1\n")
+    ws = Workspace(str(tmp_path / "out"))
+    sound, damaged = ingest_damaged_files(spark, str(tmp_path / "raw"), "observation", ws)
+    assert [r.obsid for r in sound.collect()] == [7] and [r.obsid for r in damaged.collect()] == [8]
+    assert spark.read.parquet(ws.path("parsed_lines")).count() == 2
