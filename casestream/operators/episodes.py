@@ -14,6 +14,8 @@ from casestream.operators.lookup import broadcast_if_small
 from casestream.operators.ranking import weight_before_in_group
 
 GROUP = ["subject_id", "drug_group"]
+#: About as many issues as one task sorts and numbers, however many there are in all.
+ISSUES_PER_TASK = 100_000
 
 
 def prescriptions(drug_events: DataFrame, product_dictionary: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def issue_gaps(scripts: DataFrame) -> DataFrame:
     """Each issue with the days since the previous one of its group, by time, then issueid (null
     for the first). Adds column ``gap``."""
     issues = Window.partitionBy(*GROUP).orderBy("time", "issueid")
-    return scripts.withColumn("gap", F.datediff(F.col("time"), F.lag("time").over(issues)))
+    dealt = scripts.repartition(scripts.count() // ISSUES_PER_TASK + 1, *GROUP)  # later steps keep these groups together
+    return dealt.withColumn("gap", F.datediff(F.col("time"), F.lag("time").over(issues)))
 
 
 def gap_stats(gaps: DataFrame) -> DataFrame:

@@ -174,6 +174,15 @@ def test_profile_deciles(spark):
     assert (row["count"], row["min"], row["max"], row["mean"]) == (4, 1.0, 4.0, 2.5)
 
 
+def test_more_issues_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "ISSUES_PER_TASK", 5)
+    issues = spark.range(100).selectExpr(
+        "id issueid", "id div 4 subject_id", "concat('PRESCRIPTION//', id div 4) drug_group", "date_add(date'2020-01-01', cast(id as int)) time", "28L duration")
+    assigned = episodes.assign_episodes(issues)
+    assert assigned.rdd.getNumPartitions() == 21
+    assert {(r.subject_id, r.issues) for r in episodes.drug_episodes(assigned).collect()} == {(i, 4) for i in range(25)}
+
+
 def test_episodes_threshold_and_ends(spark):
     base = D(2020, 1, 1)
     rows = [(i, 1, "PRESCRIPTION//x", "PRESCRIPTION//x//9", base + dt.timedelta(days=d), None)
