@@ -183,6 +183,15 @@ def test_more_issues_are_numbered_by_more_tasks(spark, monkeypatch):
     assert {(r.subject_id, r.issues) for r in episodes.drug_episodes(assigned).collect()} == {(i, 4) for i in range(25)}
 
 
+def test_events_of_many_episodes_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "ISSUES_PER_TASK", 2)
+    issues = spark.range(40).selectExpr(
+        "id issueid", "id subject_id", "concat('PRESCRIPTION//', id) drug_group", "date'2020-01-01' time", "28L duration")
+    made = episodes.episode_events(episodes.drug_episodes(episodes.assign_episodes(issues)))
+    assert made.rdd.getNumPartitions() == 21
+    assert {r.code for r in made.collect()} == {f"{side}_PRESCRIPTION//{i}" for side in ("START", "END") for i in range(40)}
+
+
 def test_episodes_threshold_and_ends(spark):
     base = D(2020, 1, 1)
     rows = [(i, 1, "PRESCRIPTION//x", "PRESCRIPTION//x//9", base + dt.timedelta(days=d), None)
