@@ -12,6 +12,7 @@ from casestream.operators import cleaning, codes, cohort, dedupe, episodes, even
 from casestream.operators.keep import keep_first
 from casestream.operators.ranking import position_in_group, weight_before_in_group
 from casestream.plans.study import assign_shards
+from casestream.sources import sinks
 
 D = dt.date
 
@@ -293,3 +294,12 @@ def test_outlier_statistics_can_fit_on_train_by_unit(spark):
     kept = sorted((r.subject_id, r.seq) for r in cleaning.drop_measurement_outliers(
         ev, cleaning.measurement_stats(ev, fit_on="train", by_unit=True)).collect())
     assert kept == [(1, 1), (1, 2)]
+
+
+def test_one_shard_is_read_without_the_others(spark, tmp_path):
+    rows = spark.range(12).selectExpr("id subject_id", "if(id < 6, 'train', 'held_out') split", "cast(id % 3 as int) shard")
+    root = str(tmp_path / "shards")
+    sinks.write_subject_shards(rows, root)
+    one = sinks.read_subject_shards(spark, root, shard=0)
+    assert {(r.subject_id, r.split, r.shard) for r in one.collect()} == {(0, "train", 0), (3, "train", 0), (6, "held_out", 0), (9, "held_out", 0)}
+    assert all("shard=0" in file for file in one.inputFiles())
