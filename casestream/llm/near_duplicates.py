@@ -6,8 +6,9 @@ signature values are compared on their full shingle sets; confirmed links form c
 
 A band may be shared by thousands of different texts. Its members are first compared with one member,
 the centre, which joins most of them. Those still apart are then compared completely: directly in
-small bands, and in crowded ones by the rarest shingles in which they differ from the centre, since two
-texts that are similar to each other but not to the centre must share one of those.
+small bands, and in crowded ones by the rarest shingles in which they differ from a centre, since two
+texts that are similar to each other but not to the centre must share one of those. Crowded bands that
+share texts have one centre, so every text is described once, however many of its bands are crowded.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def differing_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of one centre and different roots that could be similar enough.
+    """All pairs (``a``, ``b``) of one centre that could be similar enough and are not known to be connected.
 
     ``apart`` has ``centre``, ``rep`` and ``root``. Every text is described by the shingles in which it
     differs from its centre. A text that is too far from the centre can only be similar to another one
@@ -136,17 +137,19 @@ def differing_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataF
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     sized = ranked.join(described.drop("differ"), ["centre", "rep"])
 
-    # Similar texts differ in at most this part of the sum of their sizes.
-    part = (100 - similarity) / (100 + similarity)
+    # Similar texts differ in at most this part of the sum of their sizes, and of the size of either one.
+    part, own_part = (100 - similarity) / (100 + similarity), (100 - similarity) / similarity
     size, middle, differing = F.col("size"), F.col("middle"), F.col("differing")
     far = (100 + similarity) * differing > (100 - similarity) * (size + middle)
 
     def early(overlap):
         """How many of the common differences can be the first shared one, if more than ``overlap`` must be shared."""
-        needed = F.greatest(F.floor(overlap - 1e-6) + 1, F.lit(1))
+        least = F.greatest(overlap, differing - own_part * size)
+        needed = F.greatest(F.floor(least - 1e-6) + 1, F.lit(1))
         return F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int")
 
-    # Texts near the centre are linked with it already, so one of two partners is far from it.
+    # Texts near the centre are paired with it, so one of two other partners is far from it.
+    near = described.where(~far).select(F.least("centre", "rep").alias("a"), F.greatest("centre", "rep").alias("b"))
     to_far = early((differing + part * (middle - size)) / 2)
     to_near = F.when(far, F.greatest(to_far, early((differing - part * (size + middle)) / 2))).otherwise(to_far)
     first = sized.select("centre", "rep", "root", "size", "differing", far.alias("far"), to_far.alias("to_far"),
@@ -165,7 +168,7 @@ def differing_mates(apart: DataFrame, sets: DataFrame, similarity: int) -> DataF
     enough = 2 * F.least("x.left", "y.left") >= needed - 1e-6
     met = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))).where(
         (F.col("x.root") != F.col("y.root")) & in_time & enough)
-    return met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+    return met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).union(near).distinct()
 
 
 def with_roots(bands: DataFrame, links: DataFrame) -> DataFrame:
@@ -187,8 +190,11 @@ def link_sets(bands: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     few = rest.where(F.col("members") <= SMALL_BAND).select("band", F.col("rep").alias("b"), "root")
     mates = few.select("band", F.col("b").alias("a"), F.col("root").alias("root_a"))
     new = few.join(mates, "band").where("a < b and root != root_a").select("a", "b")
-    apart = rest.where(F.col("members") > SMALL_BAND).join(centres.withColumnRenamed("a", "centre"), "band")
-    apart = apart.select("centre", "rep", "root").distinct()
+    crowded = rest.where(F.col("members") > SMALL_BAND).join(centres, "band").select("a", "rep", "root").distinct()
+    crowded = staged(crowded, "crowded")
+    shared = connected(crowded.where("a < rep").select("a", F.col("rep").alias("b"))).toDF("rep", "centre")
+    apart = crowded.select("rep", "root").distinct().join(shared, "rep", "left")
+    apart = apart.select(F.coalesce("centre", "rep").alias("centre"), "rep", "root")
     new = new.union(differing_mates(apart, sets, similarity)).distinct().join(tested, ["a", "b"], "left_anti")
     found = staged(confirmed(staged(new, "pairs"), sets, similarity), "confirmed")
     return connected(links.union(found))

@@ -117,6 +117,25 @@ def test_compared_pairs_grow_with_the_texts(spark):
     assert {p for p in alike if not near.issuperset(p)} <= found and len(found) < 10 * len(sets)
 
 
+def test_texts_of_several_crowded_bands_are_described_once(spark, monkeypatch):
+    """Made-up variants of one text, many of them too different from each other, share many bands."""
+    rng, described, mates = random.Random(8), [], near_duplicates.differing_mates
+    texts = []
+    for i in range(150):
+        words = [f"w{n}" for n in range(150)]
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(len(words))] = f"x{i}-{rng.random()}"
+        texts.append(" ".join(words))
+
+    def watched(apart, *rest):
+        described.extend(r.rep for r in apart.collect())
+        return mates(apart, *rest)
+
+    monkeypatch.setattr(near_duplicates, "differing_mates", watched)
+    near_duplicates.group_near_duplicates(table(spark, texts)).collect()
+    assert len(described) == len(set(described)) > near_duplicates.SMALL_BAND
+
+
 def test_near_duplicates_share_the_least_id(spark):
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table(spark, TEXTS)).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4, 8: 8, 9: 9}
