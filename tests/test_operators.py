@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -270,6 +271,23 @@ def test_region_lookup_trims_and_keeps_first(spark):
     assert got == {123: 4, 7: None}
 
 
+def test_only_coded_observations_are_shuffled(spark, capsys):
+    people = spark.range(20).toDF("subject_id").union(spark.range(1).toDF("subject_id"))  # one of them twice
+    seen = spark.range(1000).selectExpr("id % 40 e_patid", "'01/02/2003' obsdate", "string(id % 100) medcodeid")
+    coded = spark.createDataFrame([("7", "A"), ("60", "B")], "medcodeid string, ethnicity string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many subjects
+    try:
+        first = subjects.first_coded_ethnicity(people, seen, coded)
+        found = {(r.subject_id, r.ethnicity) for r in first.collect()}
+        first.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {(7, "A"), (0, "B")}
+    shuffled = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)]
+    assert shuffled and max(shuffled) <= 21
+
+
 def test_pool_keeps_first_record(spark):
     patient = spark.createDataFrame(
         [Row(e_patid=1, e_pracid=None, gender=1, yob=1950, _file="a", _row=0),
